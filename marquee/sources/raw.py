@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sources.tables import DATA, VERSION_PREFIX, committed_paths
+
 # Declared columns of each raw table, in file order.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "raw_movies": ("movieId", "title", "genres"),
@@ -87,7 +89,8 @@ class RawTables:
     """The six raw tables of one folder, read lazily by name.
 
     ``folder`` holds either ``<table>.parquet`` copies (``fmt="parquet"``) or
-    the landed CSV files named in ``RAW_FILES`` (``fmt="csv"``).
+    the landed CSV files named in ``RAW_FILES`` (``fmt="csv"``); a landed name
+    that holds versions is read at its newest finished version.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
@@ -97,7 +100,9 @@ class RawTables:
 
     def path(self, table: str) -> str:
         if self.fmt == "csv":
-            return f"{self.folder}/{RAW_FILES[table]}"
+            landed = f"{self.folder}/{RAW_FILES[table]}"
+            versions = committed_paths(self.spark, f"{landed}/{VERSION_PREFIX}*")
+            return f"{versions[-1]}/{DATA}" if versions else landed
         return f"{self.folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
