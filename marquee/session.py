@@ -52,3 +52,16 @@ def build_session(app_name: str = "marquee", master: str | None = None) -> Spark
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def written_copy(df, label: str = "step"):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Cuts the plan's lineage the way ``checkpoint()`` does, but computes the
+    rows once. Each call writes a new folder; nothing is overwritten.
+    """
+    import uuid
+
+    path = f"{storage_root(df.sparkSession)}/scratch/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
