@@ -14,6 +14,7 @@ from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import quality as Q
 from marquee.operators import recommendations as R
+from marquee.operators import similarity as SIM
 from marquee.operators import sketches as SK
 from marquee.operators import time_series as TS
 from marquee.operators import views as V
@@ -265,3 +266,15 @@ def recommendation_list_sizes(spark: SparkSession, raw_dir: str) -> DataFrame:
 def recommended_vs_rated_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star(spark, raw_dir)
     return R.recommended_vs_rated_movies(star.fact, star.recommendations)
+
+
+# Item-to-item
+
+
+def movie_pair_corating(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return SIM.movie_pair_corating(Star(spark, raw_dir).fact)
+
+
+def movie_similarity_cosine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    current = CU.latest_rating_per_user_movie(Star(spark, raw_dir).fact)
+    return SIM.movie_similarity_cosine(current)
