@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
 
 # Cohort labels of the two rating sources, in the ``src`` column.
 PRIMARY_SRC = "user_rating_history"
@@ -135,3 +136,84 @@ def elicitation_set_typed(raw_elicitation: DataFrame) -> DataFrame:
         C.source_name(source).alias("source_name"),
         C.event_ts("tstamp").alias("presented_at"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names,
+# stating what the functions above return; the tests compare the two.
+
+DIM_MOVIES_SQL = f"""
+SELECT {R.sql_long("movieId")} AS movie_id,
+       {R.sql_strip_year("title")} AS title,
+       {R.sql_release_year("title")} AS release_year,
+       genres
+FROM raw_movies
+WHERE movieId IS NOT NULL AND movieId <> ''
+"""
+
+TYPED_RATINGS_SQL = f"""
+SELECT *,
+       {R.sql_long("userId")} AS user_id,
+       {R.sql_long("movieId")} AS movie_id,
+       {R.sql_double("rating")} AS rating_value,
+       {R.sql_event_ts("tstamp")} AS rating_ts
+FROM (
+  SELECT userId, movieId, rating, tstamp, '{PRIMARY_SRC}' AS src FROM raw_user_rating_history
+  UNION ALL
+  SELECT userId, movieId, rating, tstamp, '{ADDITIONAL_SRC}' AS src FROM raw_ratings_for_additional_users
+)
+"""
+
+FACT_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating_value AS rating, rating_ts, src
+FROM ({TYPED_RATINGS_SQL})
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating_value IS NOT NULL AND rating_ts IS NOT NULL
+"""
+
+FACT_REJECTS_SQL = f"""
+SELECT src, userId, movieId, rating, tstamp,
+       CASE WHEN user_id IS NULL THEN 'bad_user_id'
+            WHEN movie_id IS NULL THEN 'bad_movie_id'
+            WHEN rating_value IS NULL THEN 'bad_rating'
+            ELSE 'bad_timestamp' END AS reason
+FROM ({TYPED_RATINGS_SQL})
+WHERE user_id IS NULL OR movie_id IS NULL OR rating_value IS NULL OR rating_ts IS NULL
+"""
+
+BELIEF_DATA_TYPED_SQL = f"""
+SELECT {R.sql_long("userId")} AS user_id,
+       {R.sql_long("movieId")} AS movie_id,
+       CASE WHEN {R.sql_long("isSeen")} IN (-1, 0, 1) THEN {R.sql_long("isSeen")} END AS is_seen,
+       {R.sql_blank_to_null("watchDate")} AS watch_date,
+       {R.sql_double("userElicitRating")} AS actual_rating,
+       {R.sql_double("userPredictRating")} AS user_predicted_rating,
+       {R.sql_long("userCertainty")} AS user_certainty,
+       {R.sql_event_ts("tstamp")} AS recorded_at,
+       {R.sql_long("month_idx")} AS month_idx,
+       {R.sql_long("source")} AS source,
+       {R.sql_double("systemPredictRating")} AS system_predicted_rating
+FROM raw_belief_data
+"""
+
+RECOMMENDATION_HISTORY_TYPED_SQL = f"""
+SELECT {R.sql_long("userId")} AS user_id,
+       {R.sql_event_ts("tstamp")} AS shown_at,
+       {R.sql_long("movieId")} AS movie_id,
+       {R.sql_double("predictedRating")} AS predicted_rating
+FROM raw_user_recommendation_history
+"""
+
+ELICITATION_SET_TYPED_SQL = f"""
+SELECT {R.sql_long("movieId")} AS movie_id,
+       {R.sql_long("month_idx")} AS month_idx,
+       {R.sql_long("source")} AS source,
+       CASE {R.sql_long("source")} {" ".join(f"WHEN {k} THEN '{v}'" for k, v in C.SOURCE_NAMES.items())} END
+         AS source_name,
+       {R.sql_event_ts("tstamp")} AS presented_at
+FROM raw_movie_elicitation_set
+"""
+
+# The fact, dimension and typed side tables as common table expressions.
+STAR_CTES = {
+    "fact": FACT_RATINGS_SQL,
+    "dim": DIM_MOVIES_SQL,
+}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.joins import join_catalog
 
 KPI_KEYS = ("movie_id", "title", "genres", "release_year")
@@ -198,3 +200,106 @@ def most_rated_movies(kpi: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("total_ratings"), F.asc("movie_id"), F.asc_nulls_first("title"))
         .limit(k)
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the views return.
+
+_STAR = {"fact": S.FACT_RATINGS_SQL, "dim": S.DIM_MOVIES_SQL}
+
+MOVIES_KPI_SQL = R.with_tables(
+    """
+SELECT f.movie_id, d.title, d.genres, d.release_year,
+       count(*) AS total_ratings, avg(f.rating) AS avg_rating, stddev_samp(f.rating) AS std_rating,
+       min(f.rating_ts) AS first_rating_ts, max(f.rating_ts) AS last_rating_ts
+FROM fact f LEFT JOIN dim d ON f.movie_id = d.movie_id
+GROUP BY f.movie_id, d.title, d.genres, d.release_year
+""",
+    **_STAR,
+)
+
+TOP_MOVIES_SQL = R.with_tables(
+    f"""
+SELECT movie_id, title, genres, release_year, total_ratings, {R.sql_round2("avg_rating")} AS avg_rating
+FROM kpi
+WHERE total_ratings >= 20 AND avg_rating BETWEEN 0 AND 5
+ORDER BY {R.sql_round2("avg_rating")} DESC, total_ratings DESC, movie_id ASC, title ASC NULLS FIRST
+LIMIT 10
+""",
+    kpi=MOVIES_KPI_SQL,
+)
+
+GENRE_PERFORMANCE_SQL = R.with_tables(
+    f"""
+SELECT genre, count(*) AS total_ratings, avg(rating) AS avg_rating, stddev_samp(rating) AS std_rating
+FROM (SELECT f.rating, unnest({R.sql_genre_tokens("d.genres")}) AS genre
+      FROM fact f JOIN dim d ON f.movie_id = d.movie_id)
+GROUP BY genre
+ORDER BY total_ratings DESC, avg_rating DESC
+""",
+    **_STAR,
+)
+
+RATINGS_HEATMAP_SQL = R.with_tables(
+    """
+SELECT year(rating_ts)::BIGINT AS year, month(rating_ts)::BIGINT AS month_number,
+       strftime(min(rating_ts), '%b') AS month_name, count(*) AS total_ratings
+FROM fact
+GROUP BY 1, 2
+ORDER BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+POPULARITY_VS_QUALITY_SQL = R.with_tables(
+    """
+SELECT movie_id, title, genres, release_year, total_ratings, avg_rating
+FROM kpi WHERE total_ratings >= 50 AND avg_rating BETWEEN 1 AND 5
+""",
+    kpi=MOVIES_KPI_SQL,
+)
+
+USER_ACTIVITY_SQL = R.with_tables(
+    """
+SELECT user_id, count(*) AS total_ratings, count(DISTINCT movie_id) AS distinct_movies_rated,
+       avg(rating) AS avg_rating, stddev_samp(rating) AS std_rating,
+       min(rating_ts) AS first_activity_ts, max(rating_ts) AS last_activity_ts
+FROM fact
+GROUP BY user_id
+ORDER BY total_ratings DESC, avg_rating DESC
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+BELIEF_ANALYSIS_SQL = f"""
+WITH dim AS ({S.DIM_MOVIES_SQL}),
+b AS (
+  SELECT {R.sql_long("userId")} AS user_id,
+         {R.sql_long("movieId")} AS movie_id,
+         {R.sql_double("userElicitRating")} AS actual_rating,
+         {R.sql_double("userPredictRating")} AS user_predicted_rating,
+         {R.sql_double("systemPredictRating")} AS system_predicted_rating,
+         {R.sql_long("userCertainty")} AS user_certainty,
+         {R.sql_epoch_ts("tstamp")} AS recorded_at
+  FROM raw_belief_data WHERE isSeen = '1'
+)
+SELECT b.user_id, d.movie_id, d.title, d.genres, d.release_year,
+       b.actual_rating, b.user_predicted_rating, b.system_predicted_rating, b.user_certainty,
+       {R.sql_round2("abs(b.user_predicted_rating - b.actual_rating)")} AS user_prediction_error,
+       {R.sql_round2("abs(b.system_predicted_rating - b.actual_rating)")} AS system_prediction_error,
+       {R.sql_more_accurate("b.user_predicted_rating", "b.system_predicted_rating", "b.actual_rating")}
+         AS more_accurate,
+       {R.sql_surprise_type("b.user_predicted_rating", "b.actual_rating")} AS surprise_type,
+       b.recorded_at
+FROM b JOIN dim d ON d.movie_id = b.movie_id
+WHERE b.actual_rating IS NOT NULL
+"""
+
+MOST_RATED_MOVIES_SQL = R.with_tables(
+    """
+SELECT movie_id, title, genres, release_year, total_ratings
+FROM kpi
+ORDER BY total_ratings DESC, movie_id ASC, title ASC NULLS FIRST
+LIMIT 10
+""",
+    kpi=MOVIES_KPI_SQL,
+)
