@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
+from marquee.operators import views as V
 
 
 def accuracy_counts() -> list:
@@ -190,3 +193,100 @@ def elicitation_response_coverage(elicitation: DataFrame, beliefs: DataFrame) ->
             F.count("answered").alias("answered"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+_ACCURACY = """count(*) AS rows, count(*) FILTER (WHERE more_accurate = 'user') AS user_wins,
+       count(*) FILTER (WHERE more_accurate = 'system') AS system_wins,
+       count(*) FILTER (WHERE more_accurate = 'tie') AS ties"""
+_ERRORS = "avg(user_prediction_error) AS avg_user_error, avg(system_prediction_error) AS avg_system_error"
+
+BELIEF_ACCURACY_BY_CERTAINTY_SQL = R.with_tables(
+    f"SELECT user_certainty, {_ACCURACY}, {_ERRORS} FROM a GROUP BY user_certainty",
+    a=V.BELIEF_ANALYSIS_SQL,
+)
+
+BELIEF_ACCURACY_BY_GENRE_SQL = R.with_tables(
+    f"SELECT genre, {_ACCURACY}, {_ERRORS} FROM g GROUP BY genre",
+    a=V.BELIEF_ANALYSIS_SQL,
+    g=f"SELECT *, unnest({R.sql_genre_tokens('genres')}) AS genre FROM a",
+)
+
+BELIEF_ACCURACY_BY_SOURCE_SQL = R.with_tables(
+    f"SELECT month_idx, source, {_ACCURACY}, {_ERRORS} FROM a GROUP BY month_idx, source",
+    a=V.BELIEF_ANALYSIS_WITH_STUDY_SQL,
+)
+
+BELIEF_ACCURACY_BY_USER_SQL = R.with_tables(
+    f"""SELECT user_id, {_ACCURACY},
+       count(*) FILTER (WHERE more_accurate IN ('no_user_prediction', 'no_system_prediction')) AS no_prediction
+FROM a GROUP BY user_id""",
+    a=V.BELIEF_ANALYSIS_SQL,
+)
+
+BELIEF_SURPRISE_BY_CERTAINTY_SQL = R.with_tables(
+    """
+SELECT user_certainty, count(*) AS rows,
+       count(*) FILTER (WHERE surprise_type = 'positive_surprise') AS positive,
+       count(*) FILTER (WHERE surprise_type = 'disappointment') AS disappointed,
+       count(*) FILTER (WHERE surprise_type = 'as_expected') AS as_expected,
+       count(*) FILTER (WHERE surprise_type = 'positive_surprise') / count(*) AS positive_share
+FROM a WHERE surprise_type IS NOT NULL GROUP BY user_certainty
+""",
+    a=V.BELIEF_ANALYSIS_SQL,
+)
+
+BELIEF_MONTHLY_SUMMARY_SQL = R.with_tables(
+    """
+SELECT month_idx, count(*) AS records, count(*) FILTER (WHERE is_seen = 1) AS seen,
+       count(*) FILTER (WHERE is_seen = 0) AS not_seen, count(*) FILTER (WHERE is_seen = -1) AS no_answer,
+       count(*) FILTER (WHERE is_seen IS NULL) AS invalid,
+       count(user_predicted_rating) AS with_prediction, count(actual_rating) AS with_outcome
+FROM b GROUP BY month_idx
+""",
+    b=S.BELIEF_DATA_TYPED_SQL,
+)
+
+BELIEF_PREDICTION_THEN_OUTCOME_SQL = R.with_tables(
+    """
+SELECT user_id, movie_id, predicted_at, predicted_rating, user_certainty, rated_at, actual_rating,
+       actual_rating - predicted_rating AS error
+FROM (
+  SELECT o.user_id, o.movie_id, p.recorded_at AS predicted_at, p.user_predicted_rating AS predicted_rating,
+         p.user_certainty, o.recorded_at AS rated_at, o.actual_rating,
+         row_number() OVER (PARTITION BY o.oid ORDER BY p.recorded_at DESC, p.user_predicted_rating DESC,
+                                                     p.user_certainty DESC NULLS LAST) AS rn
+  FROM o JOIN p ON p.user_id = o.user_id AND p.movie_id = o.movie_id AND p.recorded_at < o.recorded_at
+) WHERE rn = 1
+""",
+    b=S.BELIEF_DATA_TYPED_SQL,
+    k="SELECT * FROM b WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND recorded_at IS NOT NULL",
+    o="SELECT row_number() OVER () AS oid, * FROM k WHERE is_seen = 1 AND actual_rating IS NOT NULL",
+    p="SELECT * FROM k WHERE is_seen = 0 AND user_predicted_rating IS NOT NULL",
+)
+
+WATCH_TO_ANSWER_LAG_SQL = R.with_tables(
+    """
+SELECT month_idx, count(*) AS rows, avg(lag_days) AS avg_lag_days, max(lag_days)::BIGINT AS max_lag_days
+FROM (SELECT month_idx, recorded_at::DATE - try_strptime(watch_date, '%Y-%m-%d')::DATE AS lag_days
+      FROM b WHERE is_seen = 1 AND recorded_at IS NOT NULL
+        AND regexp_full_match(watch_date, '\\d{4}-\\d{2}-\\d{2}'))
+WHERE lag_days IS NOT NULL
+GROUP BY month_idx
+""",
+    b=S.BELIEF_DATA_TYPED_SQL,
+)
+
+ELICITATION_RESPONSE_COVERAGE_SQL = R.with_tables(
+    """
+SELECT e.month_idx, e.source, count(*) AS presented, count(a.movie_id) AS answered
+FROM (SELECT DISTINCT month_idx, source, movie_id FROM el
+      WHERE movie_id IS NOT NULL AND month_idx IS NOT NULL AND source IS NOT NULL) e
+LEFT JOIN (SELECT DISTINCT month_idx, source, movie_id FROM b) a
+  ON a.month_idx = e.month_idx AND a.source = e.source AND a.movie_id = e.movie_id
+GROUP BY 1, 2
+""",
+    el=S.ELICITATION_SET_TYPED_SQL,
+    b=S.BELIEF_DATA_TYPED_SQL,
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.star import ADDITIONAL_SRC, PRIMARY_SRC
 
 
@@ -101,3 +103,69 @@ def users_in_both_cohorts(fact: DataFrame) -> DataFrame:
         )
         .filter((F.col("primary_ratings") > 0) & (F.col("additional_ratings") > 0))
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+MOVIE_RATING_HISTOGRAM_SQL = R.with_tables(
+    "SELECT movie_id, rating, count(*) AS rows FROM fact GROUP BY 1, 2", fact=S.FACT_RATINGS_SQL
+)
+
+RATING_VALUE_DISTRIBUTION_SQL = R.with_tables(
+    """
+SELECT src, rating, rows, rows / sum(rows) OVER (PARTITION BY src) AS share
+FROM (SELECT src, rating, count(*) AS rows FROM fact GROUP BY 1, 2)
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+MOVIE_MEDIAN_RATING_SQL = R.with_tables(
+    """
+SELECT movie_id, count(*) AS total_ratings, quantile_cont(rating, 0.25) AS p25,
+       quantile_cont(rating, 0.5) AS median, quantile_cont(rating, 0.75) AS p75
+FROM fact GROUP BY movie_id
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+OUT_OF_SCALE_RATINGS_SQL = R.with_tables(
+    """
+SELECT src, rating, count(*) AS rows FROM fact
+WHERE NOT (rating * 2 = floor(rating * 2) AND rating * 2 BETWEEN 1 AND 10)
+GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+USER_ACTIVITY_SEGMENTS_SQL = R.with_tables(
+    """
+SELECT segment, count(*) AS users, sum(n)::BIGINT AS ratings,
+       sum(n) / (SELECT count(*) FROM fact) AS share_of_ratings
+FROM (SELECT count(*) AS n,
+             CASE WHEN count(*) >= 1000 THEN '1000+' WHEN count(*) >= 100 THEN '100-999'
+                  WHEN count(*) >= 10 THEN '10-99' WHEN count(*) >= 2 THEN '2-9' ELSE '1' END AS segment
+      FROM fact GROUP BY user_id)
+GROUP BY segment
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+COHORT_SUMMARY_SQL = R.with_tables(
+    """
+SELECT src, count(*) AS total_ratings, count(DISTINCT user_id) AS distinct_users,
+       count(DISTINCT movie_id) AS distinct_movies, avg(rating) AS avg_rating,
+       min(rating_ts) AS first_rating_ts, max(rating_ts) AS last_rating_ts
+FROM fact GROUP BY src
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+USERS_IN_BOTH_COHORTS_SQL = R.with_tables(
+    f"""
+SELECT user_id, count(*) FILTER (WHERE src = '{PRIMARY_SRC}') AS primary_ratings,
+       count(*) FILTER (WHERE src = '{ADDITIONAL_SRC}') AS additional_ratings
+FROM fact GROUP BY user_id
+HAVING count(*) FILTER (WHERE src = '{PRIMARY_SRC}') > 0 AND count(*) FILTER (WHERE src = '{ADDITIONAL_SRC}') > 0
+""",
+    fact=S.FACT_RATINGS_SQL,
+)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.joins import bounded_broadcast, join_catalog
 from marquee.operators.views import catalog_genres, genre_ratings
 
@@ -138,3 +140,85 @@ def rating_age_at_release(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .groupBy((C.year_of("rating_ts") - F.col("release_year")).alias("years_after"))
         .agg(F.count(F.lit(1)).alias("total_ratings"), F.avg("rating").alias("avg_rating"))
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+_STAR = {"fact": S.FACT_RATINGS_SQL, "dim": S.DIM_MOVIES_SQL}
+_GENRE_ROWS = f"""SELECT f.user_id, f.rating, f.rating_ts, unnest({R.sql_genre_tokens("d.genres")}) AS genre
+FROM fact f JOIN dim d ON f.movie_id = d.movie_id"""
+
+GENRE_MONTHLY_VOLUME_SQL = R.with_tables(
+    """
+SELECT genre, year(rating_ts)::BIGINT AS year, month(rating_ts)::BIGINT AS month_number,
+       count(*) AS total_ratings, avg(rating) AS avg_rating
+FROM g GROUP BY 1, 2, 3
+""",
+    **_STAR,
+    g=_GENRE_ROWS,
+)
+
+USER_GENRE_PROFILE_SQL = R.with_tables(
+    "SELECT user_id, genre, count(*) AS total_ratings, avg(rating) AS avg_rating FROM g GROUP BY 1, 2",
+    **_STAR,
+    g=_GENRE_ROWS,
+)
+
+GENRE_POPULARITY_VS_QUALITY_SQL = R.with_tables(
+    """
+SELECT genre, count(*) AS total_ratings, avg(rating) AS avg_rating
+FROM g GROUP BY genre HAVING count(*) >= 50
+""",
+    **_STAR,
+    g=_GENRE_ROWS,
+)
+
+TOP_MOVIES_PER_GENRE_SQL = R.with_tables(
+    """
+SELECT genre, rank, movie_id, total_ratings, avg_rating FROM (
+  SELECT m.genre, s.movie_id, s.total_ratings, s.avg_rating,
+         (row_number() OVER (PARTITION BY m.genre
+            ORDER BY s.avg_rating DESC, s.total_ratings DESC, s.movie_id))::INTEGER AS rank
+  FROM s JOIN (SELECT DISTINCT movie_id, genre FROM m) m USING (movie_id)
+) WHERE rank <= 5
+""",
+    **_STAR,
+    m=f"SELECT movie_id, unnest({R.sql_genre_tokens('genres')}) AS genre FROM dim WHERE movie_id IS NOT NULL",
+    s="SELECT movie_id, count(*) AS total_ratings, avg(rating) AS avg_rating FROM fact "
+    "GROUP BY movie_id HAVING count(*) >= 20",
+)
+
+GENRE_COOCCURRENCE_SQL = R.with_tables(
+    """
+SELECT p1.genre AS genre_a, p2.genre AS genre_b, count(*) AS movies
+FROM p p1 JOIN p p2 ON p1.rid = p2.rid AND p1.genre < p2.genre
+GROUP BY 1, 2
+""",
+    dim=S.DIM_MOVIES_SQL,
+    t=f"SELECT row_number() OVER () AS rid, list_distinct({R.sql_genre_tokens('genres')}) AS toks FROM dim",
+    p="SELECT rid, unnest(toks) AS genre FROM t",
+)
+
+GENRE_VOCABULARY_SQL = """
+SELECT token, lower(regexp_replace(token, '^\\s+|\\s+$', '', 'g')) AS normalized, count(*) AS rows
+FROM (SELECT unnest(list_distinct(string_split(genres, '|'))) AS token FROM raw_movies WHERE genres IS NOT NULL)
+GROUP BY token
+"""
+
+RELEASE_DECADE_PERFORMANCE_SQL = R.with_tables(
+    """
+SELECT (floor(d.release_year / 10) * 10)::BIGINT AS decade, count(*) AS total_ratings,
+       count(DISTINCT f.movie_id) AS distinct_movies, avg(f.rating) AS avg_rating
+FROM fact f JOIN dim d ON f.movie_id = d.movie_id GROUP BY 1
+""",
+    **_STAR,
+)
+
+RATING_AGE_AT_RELEASE_SQL = R.with_tables(
+    """
+SELECT (year(f.rating_ts) - d.release_year)::BIGINT AS years_after, count(*) AS total_ratings,
+       avg(f.rating) AS avg_rating
+FROM fact f JOIN dim d ON f.movie_id = d.movie_id WHERE d.release_year IS NOT NULL GROUP BY 1
+""",
+    **_STAR,
+)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.current import latest_by_time
 
 KPI_STATE_SCHEMA = T.StructType(
@@ -111,3 +113,15 @@ def merge_current_ratings(state: DataFrame, batch: DataFrame) -> DataFrame:
             F.col("latest.ts").alias("rating_ts"),
         )
     )
+
+
+# Reference SQL (DuckDB): merged running totals equal grouping the whole fact.
+
+MOVIES_KPI_BY_ID_SQL = R.with_tables(
+    """
+SELECT movie_id, count(*) AS total_ratings, avg(rating) AS avg_rating, stddev_samp(rating) AS std_rating,
+       min(rating_ts) AS first_rating_ts, max(rating_ts) AS last_rating_ts
+FROM fact GROUP BY movie_id
+""",
+    fact=S.FACT_RATINGS_SQL,
+)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.joins import bounded_broadcast
 from marquee.operators.star import FACT_COLUMNS, both_cohorts
+from marquee.sources.raw import RAW_COLUMNS
 
 
 def profile_columns(table_name: str, raw: DataFrame) -> DataFrame:
@@ -160,3 +163,65 @@ def movies_never_rated(fact: DataFrame, dim: DataFrame) -> DataFrame:
         .join(bounded_broadcast(rated), "movie_id", "left_anti")
         .select("movie_id", "title", "release_year", "genres")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+    f"count(*) - count({column}) AS nulls, count(*) FILTER (WHERE {column} = '') AS blanks, "
+    f"count(DISTINCT {column}) AS distinct_values FROM {table}"
+    for table, columns in RAW_COLUMNS.items()
+    for column in columns
+)
+
+RATING_TIMESTAMP_FORMATS_SQL = f"""
+SELECT src, form, count(*) AS rows FROM (
+  SELECT src,
+         CASE WHEN tstamp IS NULL OR tstamp = '' THEN 'blank'
+              WHEN {R.sql_epoch_ts("tstamp")} IS NOT NULL THEN 'epoch_seconds'
+              WHEN regexp_full_match(tstamp, '\\s*[+-]?[0-9]+\\s*') THEN 'epoch_out_of_range'
+              WHEN try_strptime(trim(tstamp), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'datetime_text'
+              ELSE 'other' END AS form
+  FROM ({S.TYPED_RATINGS_SQL})
+) GROUP BY 1, 2
+"""
+
+EXACT_DUPLICATE_RATINGS_SQL = R.with_tables(
+    """
+SELECT user_id, movie_id, rating, rating_ts, src, count(*) AS copies
+FROM fact GROUP BY ALL HAVING count(*) >= 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+DEDUP_FACT_RATINGS_SQL = R.with_tables("SELECT DISTINCT * FROM fact", fact=S.FACT_RATINGS_SQL)
+
+DUPLICATE_MOVIE_IDS_SQL = R.with_tables(
+    """
+SELECT movie_id, count(*) AS dim_rows, count(DISTINCT title) AS distinct_titles
+FROM dim WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) >= 2
+""",
+    dim=S.DIM_MOVIES_SQL,
+)
+
+UNKNOWN_MOVIE_RATINGS_SQL = R.with_tables(
+    """
+SELECT movie_id, count(*) AS total_ratings, count(DISTINCT user_id) AS distinct_users,
+       min(rating_ts) AS first_rating_ts, max(rating_ts) AS last_rating_ts
+FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.movie_id = f.movie_id)
+GROUP BY movie_id
+""",
+    fact=S.FACT_RATINGS_SQL,
+    dim=S.DIM_MOVIES_SQL,
+)
+
+MOVIES_NEVER_RATED_SQL = R.with_tables(
+    """
+SELECT movie_id, title, release_year, genres FROM dim d
+WHERE movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fact f WHERE f.movie_id = d.movie_id)
+""",
+    fact=S.FACT_RATINGS_SQL,
+    dim=S.DIM_MOVIES_SQL,
+)

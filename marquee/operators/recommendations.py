@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
+
 
 def usable_recommendations(recs: DataFrame) -> DataFrame:
     """Typed recommendation rows with user, movie, time and predicted rating."""
@@ -129,3 +132,68 @@ def recommended_vs_rated_movies(fact: DataFrame, recs: DataFrame) -> DataFrame:
     return recommended.join(rated, "movie_id", "full").select(
         "movie_id", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts]
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+RECOMMENDATION_VS_OUTCOME_SQL = R.with_tables(
+    """
+SELECT user_id, movie_id, rating, rating_ts, src, shown_at, predicted_rating, abs_error FROM (
+  SELECT f.user_id, f.movie_id, f.rating, f.rating_ts, f.src, r.shown_at, r.predicted_rating,
+         abs(r.predicted_rating - f.rating) AS abs_error,
+         row_number() OVER (PARTITION BY f.fid ORDER BY r.shown_at DESC, r.predicted_rating DESC) AS rn
+  FROM f JOIN r ON r.user_id = f.user_id AND r.movie_id = f.movie_id AND r.shown_at <= f.rating_ts
+) WHERE rn = 1
+""",
+    fact=S.FACT_RATINGS_SQL,
+    f="SELECT row_number() OVER () AS fid, * FROM fact",
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+    r="SELECT * FROM recs WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND shown_at IS NOT NULL "
+    "AND predicted_rating IS NOT NULL",
+)
+
+RECOMMENDATION_HIT_RATE_SQL = R.with_tables(
+    """
+SELECT s.user_id, count(*) AS recommended,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact f WHERE f.user_id = s.user_id
+                                      AND f.movie_id = s.movie_id AND f.rating_ts >= s.first_shown)) AS hits,
+       hits / recommended AS hit_rate
+FROM (SELECT user_id, movie_id, min(shown_at) AS first_shown FROM recs
+      WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND shown_at IS NOT NULL GROUP BY 1, 2) s
+GROUP BY s.user_id
+""",
+    fact=S.FACT_RATINGS_SQL,
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+)
+
+RECOMMENDATION_CALIBRATION_SQL = R.with_tables(
+    """
+SELECT floor(predicted_rating * 2) / 2 AS bin, count(*) AS pairs, avg(predicted_rating) AS avg_predicted,
+       avg(rating) AS avg_actual, avg(abs_error) AS mean_abs_error
+FROM v GROUP BY 1
+""",
+    v=RECOMMENDATION_VS_OUTCOME_SQL,
+)
+
+RECOMMENDATION_LIST_SIZES_SQL = R.with_tables(
+    """
+SELECT user_id, shown_at, count(*) AS items, count(DISTINCT movie_id) AS distinct_movies,
+       avg(predicted_rating) AS avg_predicted
+FROM recs WHERE user_id IS NOT NULL AND shown_at IS NOT NULL GROUP BY 1, 2
+""",
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+)
+
+RECOMMENDED_VS_RATED_MOVIES_SQL = R.with_tables(
+    """
+SELECT coalesce(r.movie_id, f.movie_id) AS movie_id,
+       coalesce(r.times_recommended, 0) AS times_recommended, coalesce(r.users_recommended, 0) AS users_recommended,
+       coalesce(f.times_rated, 0) AS times_rated, coalesce(f.users_rated, 0) AS users_rated
+FROM (SELECT movie_id, count(*) AS times_recommended, count(DISTINCT user_id) AS users_recommended
+      FROM recs WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY movie_id) r
+FULL JOIN (SELECT movie_id, count(*) AS times_rated, count(DISTINCT user_id) AS users_rated
+           FROM fact GROUP BY movie_id) f ON r.movie_id = f.movie_id
+""",
+    fact=S.FACT_RATINGS_SQL,
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 from marquee.operators.star import ADDITIONAL_SRC, PRIMARY_SRC
 from marquee.operators.views import genre_ratings
 
@@ -57,3 +59,14 @@ def sample_fact_ratings(fact: DataFrame, fraction: float = 0.01, seed: int = 17)
     The same seed and input files give the same sample.
     """
     return fact.sampleBy("src", {PRIMARY_SRC: fraction, ADDITIONAL_SRC: fraction}, seed)
+
+
+# Reference SQL (DuckDB): the exact heavy hitters, which the sketch must report.
+
+HEAVY_HITTER_MOVIES_SQL = R.with_tables(
+    """
+SELECT movie_id, count(*) AS est_ratings FROM fact GROUP BY movie_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
+""",
+    fact=S.FACT_RATINGS_SQL,
+)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
+from marquee.operators import star as S
 
 
 def monthly_active_users(fact: DataFrame) -> DataFrame:
@@ -190,3 +192,97 @@ def user_sessions(fact: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
         .select("user_id", "session_start", "session_end", "ratings", "distinct_movies")
     )
 
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
+
+MONTHLY_ACTIVE_USERS_SQL = R.with_tables(
+    """
+SELECT year(rating_ts)::BIGINT AS year, month(rating_ts)::BIGINT AS month_number,
+       count(DISTINCT user_id) AS active_users, count(*) AS total_ratings
+FROM fact GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+NEW_USERS_BY_MONTH_SQL = R.with_tables(
+    """
+SELECT year(t)::BIGINT AS year, month(t)::BIGINT AS month_number, count(*) AS new_users
+FROM (SELECT user_id, min(rating_ts) AS t FROM fact GROUP BY user_id) GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+COHORT_RETENTION_SQL = R.with_tables(
+    """
+SELECT (c.cm // 12)::BIGINT AS cohort_year, (c.cm % 12 + 1)::BIGINT AS cohort_month,
+       (a.mi - c.cm)::BIGINT AS months_since, count(*) AS active_users
+FROM (SELECT DISTINCT user_id, year(rating_ts) * 12 + month(rating_ts) - 1 AS mi FROM fact) a
+JOIN (SELECT user_id, min(year(rating_ts) * 12 + month(rating_ts) - 1) AS cm FROM fact GROUP BY user_id) c
+  USING (user_id)
+GROUP BY 1, 2, 3
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+ROLLING_MONTHLY_VOLUME_SQL = R.with_tables(
+    """
+SELECT m.year, m.month_number, m.total_ratings,
+       (m.total_ratings + coalesce(p1.total_ratings, 0) + coalesce(p2.total_ratings, 0)) / 3.0
+         AS rolling_3m_avg
+FROM m LEFT JOIN m p1 ON p1.mi = m.mi - 1 LEFT JOIN m p2 ON p2.mi = m.mi - 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+    m="""SELECT year(rating_ts)::BIGINT AS year, month(rating_ts)::BIGINT AS month_number,
+       count(*) AS total_ratings, year(rating_ts) * 12 + month(rating_ts) - 1 AS mi
+FROM fact GROUP BY 1, 2, 4""",
+)
+
+TRENDING_MOVIES_WEEKLY_SQL = R.with_tables(
+    """
+SELECT week_start, rank, movie_id, ratings, prev_ratings, increase FROM (
+  SELECT w.week_start, w.movie_id, w.ratings, coalesce(p.ratings, 0) AS prev_ratings,
+         w.ratings - coalesce(p.ratings, 0) AS increase,
+         (row_number() OVER (PARTITION BY w.week_start
+            ORDER BY w.ratings - coalesce(p.ratings, 0) DESC, w.ratings DESC, w.movie_id))::INTEGER AS rank
+  FROM w LEFT JOIN w p ON p.movie_id = w.movie_id AND p.week_start = w.week_start - 7
+  WHERE w.ratings - coalesce(p.ratings, 0) > 0
+) WHERE rank <= 10
+""",
+    fact=S.FACT_RATINGS_SQL,
+    w="SELECT date_trunc('week', rating_ts)::DATE AS week_start, movie_id, count(*) AS ratings "
+    "FROM fact GROUP BY 1, 2",
+)
+
+HOUR_WEEKDAY_PATTERN_SQL = R.with_tables(
+    """
+SELECT isodow(rating_ts)::INTEGER AS weekday, hour(rating_ts)::INTEGER AS hour, count(*) AS total_ratings
+FROM fact GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+MOVIE_YEARLY_RATINGS_SQL = R.with_tables(
+    """
+SELECT movie_id, year(rating_ts)::BIGINT AS year, count(*) AS total_ratings, avg(rating) AS avg_rating
+FROM fact GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+USER_SESSIONS_SQL = R.with_tables(
+    """
+SELECT f.user_id, min(f.rating_ts) AS session_start, max(f.rating_ts) AS session_end,
+       count(*) AS ratings, count(DISTINCT f.movie_id) AS distinct_movies
+FROM fact f JOIN s ON s.user_id = f.user_id AND s.rating_ts = f.rating_ts
+GROUP BY f.user_id, s.sid
+""",
+    fact=S.FACT_RATINGS_SQL,
+    t="SELECT DISTINCT user_id, rating_ts FROM fact",
+    g="""SELECT user_id, rating_ts,
+       CASE WHEN lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts) IS NULL
+              OR rating_ts - lag(rating_ts) OVER (PARTITION BY user_id ORDER BY rating_ts) > INTERVAL 30 MINUTE
+            THEN 1 ELSE 0 END AS starts
+FROM t""",
+    s="SELECT user_id, rating_ts, sum(starts) OVER (PARTITION BY user_id ORDER BY rating_ts) AS sid FROM g",
+)

@@ -270,7 +270,8 @@ ORDER BY total_ratings DESC, avg_rating DESC
     fact=S.FACT_RATINGS_SQL,
 )
 
-BELIEF_ANALYSIS_SQL = f"""
+def _belief_analysis_sql(extra: str = "") -> str:
+    return f"""
 WITH dim AS ({S.DIM_MOVIES_SQL}),
 b AS (
   SELECT {R.sql_long("userId")} AS user_id,
@@ -279,7 +280,9 @@ b AS (
          {R.sql_double("userPredictRating")} AS user_predicted_rating,
          {R.sql_double("systemPredictRating")} AS system_predicted_rating,
          {R.sql_long("userCertainty")} AS user_certainty,
-         {R.sql_epoch_ts("tstamp")} AS recorded_at
+         {R.sql_epoch_ts("tstamp")} AS recorded_at,
+         {R.sql_long("month_idx")} AS month_idx,
+         {R.sql_long("source")} AS source
   FROM raw_belief_data WHERE isSeen = '1'
 )
 SELECT b.user_id, d.movie_id, d.title, d.genres, d.release_year,
@@ -289,11 +292,15 @@ SELECT b.user_id, d.movie_id, d.title, d.genres, d.release_year,
        {R.sql_more_accurate("b.user_predicted_rating", "b.system_predicted_rating", "b.actual_rating")}
          AS more_accurate,
        {R.sql_surprise_type("b.user_predicted_rating", "b.actual_rating")} AS surprise_type,
-       b.recorded_at
+       b.recorded_at{extra}
 FROM b JOIN dim d ON d.movie_id = b.movie_id
 WHERE b.actual_rating IS NOT NULL
 """
 
+
+BELIEF_ANALYSIS_SQL = _belief_analysis_sql()
+BELIEF_ANALYSIS_WITH_STUDY_SQL = _belief_analysis_sql(", b.month_idx, b.source")
+
 MOST_RATED_MOVIES_SQL = R.with_tables(
     """
 SELECT movie_id, title, genres, release_year, total_ratings

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee import session
 from marquee.functions import columns as C
+from marquee.functions import reference_columns as R
 from marquee.operators import quality as Q
 from marquee.operators import star as S
 from marquee.operators import views as V
@@ -123,3 +124,29 @@ def refresh(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame
 def refresh_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh from a folder of raw tables, into the store for that folder."""
     return refresh(spark, RawTables(spark, raw_dir), TableStore.for_input(spark, raw_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the jobs above report.
+
+FACT_ROWS_PER_MONTH_SQL = R.with_tables(
+    """
+SELECT year(rating_ts)::BIGINT AS rating_year, month(rating_ts)::BIGINT AS rating_month, count(*) AS rows
+FROM fact GROUP BY 1, 2
+""",
+    fact=S.FACT_RATINGS_SQL,
+)
+
+REFRESH_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS object_name, '{kind}' AS kind, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, kind, sql in [
+        ("dim_movies", "table", S.DIM_MOVIES_SQL),
+        ("fact_ratings", "table", S.FACT_RATINGS_SQL),
+        ("vw_movies_kpi", "view", V.MOVIES_KPI_SQL),
+        ("vw_top_movies", "view", V.TOP_MOVIES_SQL),
+        ("vw_genre_performance", "view", V.GENRE_PERFORMANCE_SQL),
+        ("vw_ratings_heatmap", "view", V.RATINGS_HEATMAP_SQL),
+        ("vw_scatter_popularity_vs_quality", "view", V.POPULARITY_VS_QUALITY_SQL),
+        ("vw_user_activity", "view", V.USER_ACTIVITY_SQL),
+        ("vw_belief_analysis", "view", V.BELIEF_ANALYSIS_SQL),
+    ]
+)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import session
+from marquee.functions import reference_columns as R
 from marquee.operators import star as S
 from marquee.operators import views as V
 from marquee.operators.incremental import CURRENT_STATE_SCHEMA, merge_current_ratings
@@ -202,3 +203,11 @@ def streaming_user_sessions(
         .select("user_id", "session_start", "session_end", "ratings")
     )
     return append_to_files(sessions, where)
+
+
+# Reference SQL (DuckDB): the running counts once all input has streamed in.
+
+MOVIE_COUNTS_SQL = R.with_tables(
+    "SELECT movie_id, count(*) AS total_ratings, avg(rating) AS avg_rating FROM fact GROUP BY movie_id",
+    fact=S.FACT_RATINGS_SQL,
+)

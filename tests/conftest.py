@@ -76,7 +76,7 @@ def _cell(v):
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).tz_localize(None).value if pd.Timestamp(v).tzinfo else pd.Timestamp(v).value
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).value
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating,)):
