@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# The only characters decimal text may hold. Spark's cast also reads NaN,
+# Infinity, hexadecimal and d/f suffixes; all of them need another character.
+DECIMAL_CHARS = "0123456789+-.eE \t\n\r\f\x0b"
+
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range a
 # timestamp column can hold. Larger integers are usually epoch milliseconds.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-# Date-time text accepted as a fallback; one-digit fields are allowed.
+# Date-time text accepted as a fallback; one-digit fields are allowed and
+# surrounding spaces ignored. The shape is checked before parsing, so text of
+# another form (most rows hold epoch seconds) never reaches the parser.
 DATETIME_TEXT_FORMAT = "yyyy-M-d H:m:s"
+DATETIME_TEXT_SHAPE = r"^ *[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} *$"
 
 # Genre tokens that carry no genre.
 NO_GENRE_TOKENS = ("", "(no genres listed)")
@@ -55,16 +62,20 @@ def safe_long(c: Column | str) -> Column:
     """Integer text (optional sign, digits, surrounding white space) as a long.
 
     ``'0042'`` is 42; ``'12.0'``, ``'x12'``, ``'NA'``, blanks and values that
-    overflow 64 bits are NULL.
+    overflow 64 bits are NULL. Spark's cast to a long accepts exactly the text
+    ``INTEGER_TEXT`` describes, so no pattern match is needed per row.
     """
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("long"))
+    return _col(c).try_cast("long")
 
 
 def safe_double(c: Column | str) -> Column:
-    """Decimal text as a double; ``'4,5'``, ``'NA'``, ``'NaN'`` and blanks are NULL."""
+    """Decimal text as a double; ``'4,5'``, ``'NA'``, ``'NaN'`` and blanks are NULL.
+
+    Accepts the text ``DECIMAL_TEXT`` describes: a character check rules out
+    the extra forms Spark's cast reads, without a pattern match per row.
+    """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    return F.when(F.translate(c, DECIMAL_CHARS, "") == "", c.try_cast("double"))
 
 
 def epoch_seconds_ts(c: Column | str) -> Column:
@@ -77,7 +88,10 @@ def epoch_seconds_ts(c: Column | str) -> Column:
 
 def datetime_text_ts(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text (one-digit fields allowed) read in UTC."""
-    return F.try_to_timestamp(F.trim(_col(c)), F.lit(DATETIME_TEXT_FORMAT))
+    c = _col(c)
+    return F.when(
+        c.rlike(DATETIME_TEXT_SHAPE), F.try_to_timestamp(F.trim(c), F.lit(DATETIME_TEXT_FORMAT))
+    )
 
 
 def event_ts(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ function takes a SQL expression and returns one.
 from __future__ import annotations
 
 from marquee.functions.columns import (
+    DATETIME_TEXT_SHAPE,
     DECIMAL_TEXT,
     INTEGER_TEXT,
     MAX_EPOCH_SECONDS,
@@ -36,8 +37,15 @@ def sql_epoch_ts(x: str) -> str:
     )
 
 
+def sql_datetime_text_ts(x: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '{_full(DATETIME_TEXT_SHAPE)}') "
+        f"THEN try_strptime(trim({x}), '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
 def sql_event_ts(x: str) -> str:
-    return f"coalesce({sql_epoch_ts(x)}, try_strptime(trim({x}), '%Y-%m-%d %H:%M:%S'))"
+    return f"coalesce({sql_epoch_ts(x)}, {sql_datetime_text_ts(x)})"
 
 
 def sql_blank_to_null(x: str) -> str:

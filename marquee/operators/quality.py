@@ -181,7 +181,7 @@ SELECT src, form, count(*) AS rows FROM (
          CASE WHEN tstamp IS NULL OR tstamp = '' THEN 'blank'
               WHEN {R.sql_epoch_ts("tstamp")} IS NOT NULL THEN 'epoch_seconds'
               WHEN regexp_full_match(tstamp, '\\s*[+-]?[0-9]+\\s*') THEN 'epoch_out_of_range'
-              WHEN try_strptime(trim(tstamp), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'datetime_text'
+              WHEN {R.sql_datetime_text_ts("tstamp")} IS NOT NULL THEN 'datetime_text'
               ELSE 'other' END AS form
   FROM ({S.TYPED_RATINGS_SQL})
 ) GROUP BY 1, 2

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import session
 from marquee.operators import star as S
 from marquee.sources.raw import RawTables
+from marquee.sources.tables import TableStore
 
 
 class Star:
@@ -42,3 +43,23 @@ class Star:
     @cached_property
     def elicitation(self) -> DataFrame:
         return S.elicitation_set_typed(self.raw.elicitation_set)
+
+
+class StoredStar(Star):
+    """The star schema as last stored by a refresh, next to the raw tables it came from.
+
+    ``dim`` and ``fact`` read the newest stored versions instead of re-typing
+    the raw text, which is how the published views run after a refresh.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, store: TableStore):
+        super().__init__(spark, raw_dir)
+        self.store = store
+
+    @cached_property
+    def dim(self) -> DataFrame:
+        return self.store.current("dim_movies")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.store.current("fact_ratings")
