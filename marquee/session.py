@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from marquee import __version__
+
 # Settings every job needs for correct results. Calendar parts and date-time
 # text are read in UTC.
 REQUIRED_CONF = {
@@ -33,7 +35,9 @@ def storage_root(spark: SparkSession) -> str:
 
     It is the cluster's checkpoint folder: ``spark.checkpoint.dir`` or the one
     set with ``SparkContext.setCheckpointDir``. It must be on storage every
-    executor can reach, never a machine-local folder.
+    executor can reach, never a machine-local folder. Each library version
+    keeps its state apart, so stream checkpoints and merge ledgers written by
+    an older version are never resumed by a newer one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -43,12 +47,12 @@ def storage_root(spark: SparkSession) -> str:
             "no shared storage configured: set spark.checkpoint.dir "
             "(or call SparkContext.setCheckpointDir) to a folder on shared storage"
         )
-    return root.rstrip("/") + "/marquee"
+    return f"{root.rstrip('/')}/marquee/{__version__}"
 
 
 def build_session(app_name: str = "marquee", master: str | None = None) -> SparkSession:
-    """A session with the required settings, for command-line use."""
-    builder = SparkSession.builder.appName(app_name)
+    """A session with the required settings, for command-line use; no web UI is started."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

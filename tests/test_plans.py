@@ -65,3 +65,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_partial_aggregation_before_shuffle(spark, sf0001):
     text = plan_text(V.movies_kpi(spark, sf0001))
     assert "HashAggregate" in text and "partial_" in text
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from marquee.plans import analyses as A2
+
+    def collect(job):
+        rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in job(spark, sf0001).collect()]
+        return sorted(rows, key=lambda row: tuple((v is not None, str(v)) for v in row))
+
+    jobs = (V.movies_kpi, V.user_activity, A2.user_sessions, A2.cohort_retention, A2.recommendation_vs_outcome)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = [collect(j) for j in jobs]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = [collect(j) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
