@@ -149,3 +149,30 @@ def test_user_sessions_brute_force(spark, sf0001):
             count += 1
         expected.append((u, start, last, count, len(movies)))
     assert got == sorted(expected)
+
+
+def test_pair_statistics_across_many_blocks_and_groups(spark, sf0001):
+    from marquee.operators.similarity import pair_statistics
+
+    current = CU.latest_rating_per_user_movie(Star(spark, sf0001).fact).select("user_id", "movie_id", "rating")
+    got = pair_statistics(current, min_users=5, block_size=7, rows_per_unit=400)
+    a, b = current.alias("a"), current.alias("b")
+    brute = (
+        a.join(b, F.col("a.user_id") == F.col("b.user_id"))
+        .filter(F.col("a.movie_id") < F.col("b.movie_id"))
+        .groupBy(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
+        .agg(
+            F.count(F.lit(1)).alias("co_raters"),
+            F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot"),
+            F.sum(F.col("a.rating") * F.col("a.rating")).alias("sq_a"),
+            F.sum(F.col("b.rating") * F.col("b.rating")).alias("sq_b"),
+        )
+        .filter(F.col("co_raters") >= 5)
+    )
+    want = {(r.movie_a, r.movie_b): r for r in brute.collect()}
+    have = {(r.movie_a, r.movie_b): r for r in got.collect()}
+    assert want and set(have) == set(want)
+    for k, w in want.items():
+        h = have[k]
+        assert h.co_raters == w.co_raters
+        assert (h.dot, h.sq_a, h.sq_b) == pytest.approx((w.dot, w.sq_a, w.sq_b))
