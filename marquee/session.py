@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Shuffles start with at least this many partitions per core; adaptive
+# execution then merges small neighbours up to its advisory size, so a large
+# input is not squeezed into a few oversized, spilling partitions.
+INITIAL_PARTITIONS_PER_CORE = 4
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs need on a session and return it."""
     for key, value in REQUIRED_CONF.items():
@@ -27,6 +33,11 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(initial, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(initial, str(max(shuffle, INITIAL_PARTITIONS_PER_CORE * cores)))
     return spark
 
 

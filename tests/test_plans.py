@@ -75,12 +75,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         return sorted(rows, key=lambda row: tuple((v is not None, str(v)) for v in row))
 
     jobs = (V.movies_kpi, V.user_activity, A2.user_sessions, A2.cohort_retention, A2.recommendation_vs_outcome)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    before = {k: spark.conf.get(k) for k in keys}
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        for k in keys:
+            spark.conf.set(k, "1")
         one = [collect(j) for j in jobs]
-        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        for k in keys:
+            spark.conf.set(k, "13")
         many = [collect(j) for j in jobs]
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert one == many
