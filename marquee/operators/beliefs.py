@@ -78,6 +78,25 @@ def belief_surprise_by_certainty(analysis: DataFrame) -> DataFrame:
     )
 
 
+def belief_calibration_by_certainty(analysis: DataFrame) -> DataFrame:
+    """Per certainty level: how far users' own predictions fall from outcomes.
+
+    Over belief rows with a user prediction: the mean signed error
+    (prediction minus actual; above zero means users expected more than
+    they got) and the mean absolute error.
+    """
+    error = F.col("user_predicted_rating") - F.col("actual_rating")
+    return (
+        analysis.filter(F.col("user_predicted_rating").isNotNull())
+        .groupBy("user_certainty")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(error).alias("mean_signed_error"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+        )
+    )
+
+
 def belief_monthly_summary(beliefs: DataFrame) -> DataFrame:
     """Per study month: records by answer code, and those with predictions and outcomes."""
     seen = F.col("is_seen")
@@ -290,3 +309,13 @@ GROUP BY 1, 2
     el=S.ELICITATION_SET_TYPED_SQL,
     b=S.BELIEF_DATA_TYPED_SQL,
 )
+
+BELIEF_CALIBRATION_BY_CERTAINTY_SQL = R.with_tables(
+    """
+SELECT user_certainty, count(*) AS rows,
+       avg(user_predicted_rating - actual_rating) AS mean_signed_error,
+       avg(abs(user_predicted_rating - actual_rating)) AS mean_abs_error
+FROM a WHERE user_predicted_rating IS NOT NULL GROUP BY user_certainty
+""",
+    a=V.BELIEF_ANALYSIS_SQL,
+)

@@ -74,6 +74,23 @@ def top_movies_per_genre(
     )
 
 
+def genre_share_by_cohort(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each genre token's share of a cohort's genre-paired ratings.
+
+    Ratings pair with genre tokens as in ``genre_performance``; a cohort's
+    shares sum to one over its genres, so the two cohorts' tastes compare
+    directly. The denominator is a window over one cohort's grouped rows,
+    one row per genre.
+    """
+    counts = (
+        genre_ratings(fact.select("movie_id", "src"), dim)
+        .groupBy("src", "genre")
+        .agg(F.count(F.lit(1)).alias("ratings"))
+    )
+    total = F.sum("ratings").over(Window.partitionBy("src"))
+    return counts.select("src", "genre", "ratings", (F.col("ratings") / total).alias("share"))
+
+
 def genre_cooccurrence(dim: DataFrame) -> DataFrame:
     """Catalog rows listing each unordered pair of distinct genre tokens.
 
@@ -222,3 +239,13 @@ FROM fact f JOIN dim d ON f.movie_id = d.movie_id WHERE d.release_year IS NOT NU
 """,
     **_STAR,
 )
+
+GENRE_SHARE_BY_COHORT_SQL = R.with_tables(
+    """
+SELECT src, genre, ratings, ratings / sum(ratings) OVER (PARTITION BY src) AS share
+FROM (SELECT src, genre, count(*) AS ratings FROM g GROUP BY 1, 2)
+""",
+    **_STAR,
+    g=f"""SELECT f.src, unnest({R.sql_genre_tokens("d.genres")}) AS genre
+FROM fact f JOIN dim d ON f.movie_id = d.movie_id""",
+)

@@ -80,6 +80,11 @@ def top_movies_per_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.top_movies_per_genre(star.fact, star.dim)
 
 
+def genre_share_by_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return G.genre_share_by_cohort(star.fact, star.dim)
+
+
 def genre_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.genre_cooccurrence(Star(spark, raw_dir).dim)
 
@@ -225,6 +230,10 @@ def belief_surprise_by_certainty(spark: SparkSession, raw_dir: str) -> DataFrame
     return B.belief_surprise_by_certainty(belief_analysis_with_study(spark, raw_dir))
 
 
+def belief_calibration_by_certainty(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return B.belief_calibration_by_certainty(belief_analysis_with_study(spark, raw_dir))
+
+
 def belief_monthly_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return B.belief_monthly_summary(Star(spark, raw_dir).beliefs)
 
