@@ -47,17 +47,29 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     ).text(f"{version_path}/{MARKER}")
 
 
+# An empty entry each table location starts with, so listing its versions
+# always matches something and never fails on a new table.
+SEED = f"{VERSION_PREFIX}0-seed"
+
+
+def ensure_listable(spark: SparkSession, location: str) -> None:
+    """Create the seed entry of a table location unless it exists ("ignore" mode)."""
+    spark.createDataFrame([], "version string").write.mode("ignore").text(f"{location}/{SEED}/{MARKER}")
+
+
 def committed_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Version folders matching ``pattern`` that carry a commit marker, oldest first.
 
     Lists the marker files through the data source API; only file names are
-    collected, one per version.
+    collected, one per version. A pattern that matches nothing gives an empty
+    list.
     """
     try:
         found = spark.read.format("binaryFile").load(f"{pattern}/{MARKER}").select("path").collect()
     except AnalysisException:
         return []
-    return sorted({row.path.rsplit("/", 2)[0] for row in found})
+    versions = {row.path.rsplit("/", 2)[0] for row in found}
+    return sorted(v for v in versions if not v.endswith(SEED))
 
 
 class TableStore:
@@ -66,6 +78,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._listable: set[str] = set()
 
     @classmethod
     def for_input(cls, spark: SparkSession, raw_dir: str) -> "TableStore":
@@ -77,6 +90,9 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
+        if name not in self._listable:
+            ensure_listable(self.spark, self.location(name))
+            self._listable.add(name)
         return committed_paths(self.spark, f"{self.location(name)}/{VERSION_PREFIX}*")
 
     def current_path(self, name: str) -> str | None:
