@@ -26,7 +26,11 @@ LEDGER_SCHEMA = T.StructType(
 
 
 class MergedState:
-    """A keyed state table plus the ledger of batches merged into it."""
+    """A keyed state table plus the ledger of batches merged into it.
+
+    One writer at a time: the ledger is read once and then kept in step with
+    this object's own writes.
+    """
 
     def __init__(
         self,
@@ -39,17 +43,18 @@ class MergedState:
         self.name = name
         self.schema = schema
         self.merge_fn = merge
+        self._known: tuple[list[str], str | None] | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
     def _ledger(self) -> tuple[list[str], str | None]:
-        path = self.store.current_path(f"{self.name}_ledger")
-        if path is None:
-            return [], None
-        rows = self.store.read_version(path).collect()
-        return sorted(r.batch_id for r in rows), (rows[0].state_path if rows else None)
+        if self._known is None:
+            path = self.store.current_path(f"{self.name}_ledger")
+            rows = self.store.read_version(path).collect() if path else []
+            self._known = (sorted(r.batch_id for r in rows), rows[0].state_path if rows else None)
+        return self._known
 
     def merged_batches(self) -> list[str]:
         return self._ledger()[0]
@@ -73,6 +78,7 @@ class MergedState:
             [(b, state_path) for b in sorted(set(merged) | set(new_ids))], LEDGER_SCHEMA
         )
         self.store.replace_version(f"{self.name}_ledger", ledger.coalesce(1))
+        self._known = (sorted(set(merged) | set(new_ids)), state_path)
         return self.store.read_version(state_path)
 
 
