@@ -191,3 +191,35 @@ def test_raw_reader_requires_declared_columns(spark):
     )
     with pytest.raises(ValueError):
         RawTables(spark, folder).movies
+
+
+def test_watermark_drops_late_rows_and_closes_hours(spark):
+    import pandas as pd
+
+    folder = tempfile.mkdtemp(prefix="marquee-watermark-")
+    day = 86400
+    t0 = 1700000000 - 1700000000 % 3600
+    # Made-up rating rows: the first file, then a later one with a very late row.
+    first = pd.DataFrame(
+        {"userId": ["1", "1"], "movieId": ["7", "8"], "rating": ["4.0", "3.0"], "tstamp": [str(t0), str(t0 + 5 * 3600)]}
+    )
+    second = pd.DataFrame(
+        {"userId": ["2", "2"], "movieId": ["7", "9"], "rating": ["5.0", "2.0"], "tstamp": [str(t0 - 9 * day), str(t0 + 2 * day)]}
+    )
+    first.to_parquet(f"{folder}/raw_user_rating_history_1.parquet")
+    pd.DataFrame({c: pd.Series(dtype=str) for c in RAW_COLUMNS["raw_ratings_for_additional_users"]}).to_parquet(
+        f"{folder}/raw_ratings_for_additional_users.parquet"
+    )
+    # First run: the watermark stands one lateness bound behind the newest
+    # row, so no hour is final yet.
+    assert ST.streaming_hourly_counts_watermark(spark, folder).count() == 0
+    ST.streaming_user_sessions(spark, folder)
+    # The second file arrives later; the restarted streams keep their watermark.
+    second.to_parquet(f"{folder}/raw_user_rating_history_2.parquet")
+    hours = ST.streaming_hourly_counts_watermark(spark, folder)
+    got = sorted((int(r.hour_start.timestamp()), r.ratings) for r in hours.collect())
+    # Both hours of the first file are now final; the late row is dropped and
+    # the newest hour is still open when the input ends.
+    assert got == [(t0, 1), (t0 + 5 * 3600, 1)]
+    sessions = ST.streaming_user_sessions(spark, folder)
+    assert sorted((r.user_id, r.ratings) for r in sessions.collect()) == [(1, 1), (1, 1)]
