@@ -8,6 +8,8 @@ kept exactly: quotes, commas, surrounding spaces and non-ASCII text survive.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +31,26 @@ MANIFEST = (
 REPORT_SCHEMA = "source_name string, landed_name string, status string, rows bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through the data source API."""
+def strip_scheme(path: str) -> str:
+    """A path without its scheme and authority (``file:``, ``s3a://bucket``)."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files and folders directly inside ``folder``, from one listing.
+
+    Only file paths are collected, never contents. A missing folder is an error.
+    """
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+        found = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select("path")
+            .collect()
+        )
+    except AnalysisException as err:
+        raise FileNotFoundError(f"source folder {folder} does not exist") from err
+    base = strip_scheme(folder)
+    return {strip_scheme(row.path)[len(base) + 1 :].split("/")[0] for row in found}
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
@@ -57,12 +72,11 @@ def land(spark: SparkSession, source_dir: str, bronze_dir: str) -> DataFrame:
     source folder is an error. Landing again gives the same landed contents.
     """
     source_dir, bronze_dir = source_dir.rstrip("/"), bronze_dir.rstrip("/")
-    if not path_exists(spark, source_dir):
-        raise FileNotFoundError(f"source folder {source_dir} does not exist")
+    present = names_in(spark, source_dir)
     report = []
     for source_name, landed_name, table in MANIFEST:
         src = f"{source_dir}/{source_name}"
-        if not path_exists(spark, src):
+        if source_name not in present:
             report.append((source_name, landed_name, "skipped", None))
             continue
         observed = Observation(f"landed_{table}")
