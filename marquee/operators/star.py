@@ -47,6 +47,19 @@ def union_sources(cohorts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def rows_where(typed: DataFrame, condition: F.Column, columns: list[F.Column]) -> DataFrame:
+    """The ``columns`` of the rows of ``typed`` where ``condition`` holds, in one projection.
+
+    Each input row becomes zero or one output row inside a single projection,
+    so every parsed field is computed once per row. A filter on parsed
+    columns would be placed by the optimizer below the projection that
+    computes them, parsing every field twice (and ahead of any spreading
+    exchange, in the scan's own tasks).
+    """
+    kept = F.explode(F.when(condition, F.array(F.struct(*columns))))
+    return typed.select(kept.alias("row")).select("row.*")
+
+
 def typed_ratings(raw_ratings: DataFrame) -> DataFrame:
     """Typed columns of tagged raw rating rows, next to the raw text.
 
@@ -74,8 +87,10 @@ def fact_ratings(raw_primary: DataFrame, raw_additional: DataFrame) -> DataFrame
     typed = typed_ratings(both_cohorts(raw_primary, raw_additional))
     required = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     required &= F.col("rating_value").isNotNull() & F.col("rating_ts").isNotNull()
-    return typed.filter(required).select(
-        "user_id", "movie_id", F.col("rating_value").alias("rating"), "rating_ts", "src"
+    return rows_where(
+        typed,
+        required,
+        [F.col("user_id"), F.col("movie_id"), F.col("rating_value").alias("rating"), F.col("rating_ts"), F.col("src")],
     )
 
 
@@ -91,11 +106,8 @@ def fact_rejects(raw_primary: DataFrame, raw_additional: DataFrame) -> DataFrame
         .when(F.col("rating_value").isNull(), "bad_rating")
         .when(F.col("rating_ts").isNull(), "bad_timestamp")
     )
-    return (
-        typed.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("src", "userId", "movieId", "rating", "tstamp", "reason")
-    )
+    columns = [F.col(c) for c in ("src", "userId", "movieId", "rating", "tstamp")]
+    return rows_where(typed, reason.isNotNull(), columns + [reason.alias("reason")])
 
 
 def belief_data_typed(raw_beliefs: DataFrame) -> DataFrame:
