@@ -147,22 +147,23 @@ BELIEF_ANALYSIS_COLUMNS = (
 
 
 def seen_and_rated_beliefs(raw_beliefs: DataFrame) -> DataFrame:
-    """Belief rows marked seen by exactly ``'1'`` whose actual rating parses, typed once."""
-    return (
-        raw_beliefs.filter(F.col("isSeen") == "1")
-        .select(
-            C.safe_long("userId").alias("user_id"),
-            C.safe_long("movieId").alias("movie_id"),
-            C.safe_double("userElicitRating").alias("actual_rating"),
-            C.safe_double("userPredictRating").alias("user_predicted_rating"),
-            C.safe_double("systemPredictRating").alias("system_predicted_rating"),
-            C.safe_long("userCertainty").alias("user_certainty"),
-            C.epoch_seconds_ts("tstamp").alias("recorded_at"),
-            C.safe_long("month_idx").alias("month_idx"),
-            C.safe_long("source").alias("source"),
-        )
-        .filter(F.col("actual_rating").isNotNull())
+    """Belief rows marked seen by exactly ``'1'`` whose actual rating parses, typed once.
+
+    The raw-text test reaches the scan as a pushed filter; the parsed-rating
+    test is applied inside the typing projection (see ``star.rows_where``).
+    """
+    typed = raw_beliefs.filter(F.col("isSeen") == "1").select(
+        C.safe_long("userId").alias("user_id"),
+        C.safe_long("movieId").alias("movie_id"),
+        C.safe_double("userElicitRating").alias("actual_rating"),
+        C.safe_double("userPredictRating").alias("user_predicted_rating"),
+        C.safe_double("systemPredictRating").alias("system_predicted_rating"),
+        C.safe_long("userCertainty").alias("user_certainty"),
+        C.epoch_seconds_ts("tstamp").alias("recorded_at"),
+        C.safe_long("month_idx").alias("month_idx"),
+        C.safe_long("source").alias("source"),
     )
+    return S.rows_where(typed, F.col("actual_rating").isNotNull(), [F.col(c) for c in typed.columns])
 
 
 def label_beliefs(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
