@@ -60,14 +60,19 @@ def test_refresh_twice_gives_identical_tables(spark, sf0001):
 def test_partitioned_write_replaces_only_rewritten_months(spark, sf0001):
     fact = Star(spark, sf0001).fact
     path = tempfile.mkdtemp(prefix="marquee-parts-") + "/fact"
-    report = W.write_fact_by_month(fact, path)
-    assert report.agg(F.sum("rows")).first()[0] == fact.count()
+    report = rows_of(W.write_fact_by_month(fact, path))
+    assert sum(r[2] for r in report) == fact.count()
     one_month = fact.filter((F.year("rating_ts") == 2020) & (F.month("rating_ts") == 1)).limit(3)
     W.write_fact_by_month(one_month, path)
     stored = spark.read.parquet(path)
     assert stored.filter("rating_year = 2020 AND rating_month = 1").count() == 3
     others = fact.filter(~((F.year("rating_ts") == 2020) & (F.month("rating_ts") == 1))).count()
     assert stored.filter("NOT (rating_year = 2020 AND rating_month = 1)").count() == others
+    # Rewriting everything twice leaves exactly the fact rows, once each.
+    W.write_fact_by_month(fact, path)
+    again = rows_of(W.write_fact_by_month(fact, path))
+    assert again == report
+    assert rows_of(spark.read.parquet(path).drop("rating_year", "rating_month")) == rows_of(fact)
 
 
 def test_kpi_merges_in_any_order_equal_full_grouping(spark, sf0001):
