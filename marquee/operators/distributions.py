@@ -65,18 +65,22 @@ def out_of_scale_ratings(fact: DataFrame) -> DataFrame:
 ACTIVITY_SEGMENTS = (("1", 1), ("2-9", 2), ("10-99", 10), ("100-999", 100), ("1000+", 1000))
 
 
-def user_activity_segments(activity: DataFrame, total_ratings: int) -> DataFrame:
-    """Users and their share of all ``total_ratings`` per activity segment."""
+def user_activity_segments(activity: DataFrame) -> DataFrame:
+    """Users and their share of all ratings per activity segment.
+
+    Every fact row belongs to exactly one user, so the segments' rating
+    totals add up to all fact rows; the share divides by that sum, a window
+    over at most five segment rows, with no second pass over the fact.
+    """
     n = F.col("total_ratings")
     segment = F.lit(None).cast("string")
     for label, low in ACTIVITY_SEGMENTS:
         segment = F.when(n >= low, label).otherwise(segment)
+    all_ratings = F.sum("ratings").over(Window.partitionBy())
     return (
         activity.groupBy(segment.alias("segment"))
         .agg(F.count(F.lit(1)).alias("users"), F.sum("total_ratings").alias("ratings"))
-        .select(
-            "segment", "users", "ratings", (F.col("ratings") / F.lit(total_ratings)).alias("share_of_ratings")
-        )
+        .select("segment", "users", "ratings", (F.col("ratings") / all_ratings).alias("share_of_ratings"))
     )
 
 

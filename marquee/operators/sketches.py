@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import reference_columns as R
@@ -39,17 +39,21 @@ def approx_rating_quantiles_by_genre(
     )
 
 
-def heavy_hitter_movies(fact: DataFrame, total_rows: int, share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``share`` of all ``total_rows`` fact rows.
+def heavy_hitter_movies(fact: DataFrame, share: float = 0.01) -> DataFrame:
+    """Movies holding at least ``share`` of all fact rows.
 
     Counting per movie aggregates map-side first, so the shuffle carries at
     most one partial count per movie and task, and the hottest movie adds no
-    skew. The counts are exact, which meets any approximation bound.
+    skew. The total is the sum of the per-movie counts (a window over one row
+    per movie), so the fact is read once. The counts are exact, which meets
+    any approximation bound.
     """
+    counts = fact.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_ratings"))
+    total = F.sum("est_ratings").over(Window.partitionBy())
     return (
-        fact.groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("est_ratings"))
-        .filter(F.col("est_ratings") >= F.lit(share * total_rows))
+        counts.withColumn("total", total)
+        .filter(F.col("est_ratings") >= F.lit(share) * F.col("total"))
+        .select("movie_id", "est_ratings")
     )
 
 

@@ -123,8 +123,7 @@ def out_of_scale_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def user_activity_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    fact = Star(spark, raw_dir).fact
-    return D.user_activity_segments(V.user_activity(fact), fact.count())
+    return D.user_activity_segments(V.user_activity(Star(spark, raw_dir).fact))
 
 
 def cohort_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -194,8 +193,7 @@ def approx_rating_quantiles_by_genre(spark: SparkSession, raw_dir: str) -> DataF
 
 
 def heavy_hitter_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    fact = Star(spark, raw_dir).fact
-    return SK.heavy_hitter_movies(fact, fact.count())
+    return SK.heavy_hitter_movies(Star(spark, raw_dir).fact)
 
 
 def sample_fact_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_quantiles_are_occurring_values_near_rank(star):
 
 def test_heavy_hitters_laws(star):
     n = star.fact.count()
-    got = {r.movie_id: r.est_ratings for r in SK.heavy_hitter_movies(star.fact, n).collect()}
+    got = {r.movie_id: r.est_ratings for r in SK.heavy_hitter_movies(star.fact).collect()}
     exact = {r.movie_id: r["count"] for r in star.fact.groupBy("movie_id").count().collect()}
     assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[m] >= 0.009 * n and abs(got[m] - exact[m]) <= 0.001 * n for m in got)
