@@ -101,13 +101,9 @@ def pack(
         F.col(f"`{text}`").alias("_text"),
     )
     order = ["_source", "_order"]
-    queues = (
-        tokenized(rows, "_text", ["_doc", *order], tokenizer, end_id)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint()
-    )
+    # Texts are dealt out before they are encoded: finding the ranges reads the rows once more.
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    queues = tokenized(placed, "_text", ["_doc", "_source", "_range"], tokenizer, end_id).checkpoint()
     # A row for each range, and for each source that begins inside one.
     totals = (
         queues.groupBy("_range", "_source").agg(F.sum("_tokens").alias("n")).orderBy("_range", "_source").collect()

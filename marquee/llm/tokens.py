@@ -1,7 +1,7 @@
 """Token ids of whole texts, encoding each distinct word once.
 
-For tokenizers whose normalizer and pre-tokenizer never look across white space,
-the ids of a text are those of its words in a row.
+For tokenizers that ignore case and never look across white space, the ids of a
+text are those of its words in a row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ class WordTokenizer:
     """A tokenizer from its JSON definition that remembers the ids of words."""
 
     #: Words remembered at most; beyond, the memory starts anew. Ids don't depend on it.
-    REMEMBERED = 300_000
+    REMEMBERED = 1_500_000
+    #: New words that are encoded as one text.
+    TOGETHER = 2_000
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -25,13 +27,27 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers; none for a null text."""
-        texts_words = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
+        texts_words = [_words(t) if t else [] for t in texts]
         if len(self.ids) > self.REMEMBERED:
             self.ids.clear()
         new = list(set().union(*texts_words) - self.ids.keys())
-        for low in range(0, len(new), 10_000):
-            words = new[low : low + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
+        for low in range(0, len(new), self.TOGETHER):
+            self._learn(new[low : low + self.TOGETHER])
         known = self.ids.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in texts_words]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words in a row, and tell their ids apart by where each token begins."""
+        names = [w.decode() for w in words]
+        encoding = self.tokenizer.encode(" ".join(names), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(n) + 1 for n in names)])
+        tokens = np.array([first for first, _ in encoding.offsets], np.int64)
+        cuts = (4 * np.searchsorted(tokens, begins)).tolist()
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        self.ids.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
+
+
+def _words(text: str) -> list[bytes]:
+    """The text's words with A-Z in lower case, unless control tokens, which heed it, may be among them."""
+    data = text.encode("utf-8", "replace")
+    return (data if b"<|" in data else data.lower()).split()
