@@ -160,7 +160,7 @@ def movies_never_rated(fact: DataFrame, dim: DataFrame) -> DataFrame:
     rated = fact.select("movie_id").distinct()
     return (
         dim.filter(F.col("movie_id").isNotNull())
-        .join(bounded_broadcast(rated), "movie_id", "left_anti")
+        .join(rated, "movie_id", "left_anti")
         .select("movie_id", "title", "release_year", "genres")
     )
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import reference_columns as R
 from marquee.operators import star as S
-from marquee.operators.star import ADDITIONAL_SRC, PRIMARY_SRC
 from marquee.operators.views import genre_ratings
 
 
@@ -44,25 +43,30 @@ def heavy_hitter_movies(fact: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per movie aggregates map-side first, so the shuffle carries at
     most one partial count per movie and task, and the hottest movie adds no
-    skew. The total is the sum of the per-movie counts (a window over one row
-    per movie), so the fact is read once. The counts are exact, which meets
-    any approximation bound.
+    skew. The total is a sum of the same per-movie counts, whose shuffle is
+    reused, so the fact is read once and no task sees all movies. The counts
+    are exact, which meets any approximation bound.
     """
     counts = fact.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_ratings"))
-    total = F.sum("est_ratings").over(Window.partitionBy())
-    return (
-        counts.withColumn("total", total)
-        .filter(F.col("est_ratings") >= F.lit(share) * F.col("total"))
-        .select("movie_id", "est_ratings")
-    )
+    least = counts.agg((F.sum("est_ratings") * F.lit(share)).alias("least"))
+    return counts.filter(F.col("est_ratings") >= least.scalar()).select("movie_id", "est_ratings")
 
 
 def sample_fact_ratings(fact: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each fact row independently with probability ``fraction``, per cohort.
+    """Keep each fact row independently with probability ``fraction``.
 
-    The same seed and input files give the same sample.
+    A row is drawn by a hash of the seed, its values and, for repeated rows, its
+    number among them, so the same seed and rows give the same sample however
+    the input is split.
     """
-    return fact.sampleBy("src", {PRIMARY_SRC: fraction, ADDITIONAL_SRC: fraction}, seed)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *fact.columns, "copy"), 11)
+    return (
+        fact.groupBy(*fact.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .where(drawn < int(fraction * (1 << 53)))
+        .select(*fact.columns)
+    )
 
 
 # Reference SQL (DuckDB): the exact heavy hitters, which the sketch must report.

@@ -64,30 +64,23 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 def rolling_monthly_volume(heatmap: DataFrame) -> DataFrame:
     """Monthly volume with a three-month mean counting empty months as zero.
 
-    Joins the monthly table to itself shifted by one and two months; the table
-    has one row per month, so the joins are broadcast.
+    Each month's total also counts for the two months after it, so the totals
+    are expanded and grouped once. Months without ratings are not reported.
     """
-    months = heatmap.select(
-        "year", "month_number", "total_ratings",
-        (F.col("year") * 12 + F.col("month_number") - 1).alias("mi"),
-    )
-
-    def shifted(k: int) -> DataFrame:
-        return F.broadcast(
-            months.select((F.col("mi") + k).alias("mi"), F.col("total_ratings").alias(f"t{k}"))
-        )
-
+    month = F.col("year") * 12 + F.col("month_number") - 1
+    counted = heatmap.select("total_ratings", F.posexplode(F.sequence(month, month + 2)).alias("after", "mi"))
     return (
-        months.join(shifted(1), "mi", "left")
-        .join(shifted(2), "mi", "left")
+        counted.groupBy("mi")
+        .agg(
+            F.sum(F.when(F.col("after") == 0, F.col("total_ratings"))).alias("total_ratings"),
+            (F.sum("total_ratings") / 3.0).alias("rolling_3m_avg"),
+        )
+        .where(F.col("total_ratings").isNotNull())
         .select(
-            "year",
-            "month_number",
+            F.floor(F.col("mi") / 12).cast("long").alias("year"),
+            (F.col("mi") % 12 + 1).cast("long").alias("month_number"),
             "total_ratings",
-            (
-                (F.col("total_ratings") + F.coalesce("t1", F.lit(0)) + F.coalesce("t2", F.lit(0)))
-                / 3.0
-            ).alias("rolling_3m_avg"),
+            "rolling_3m_avg",
         )
     )
 
@@ -97,22 +90,22 @@ def trending_movies_weekly(fact: DataFrame, k: int = 10) -> DataFrame:
     weekly = fact.groupBy(
         F.to_date(F.date_trunc("week", "rating_ts")).alias("week_start"), "movie_id"
     ).agg(F.count(F.lit(1)).alias("ratings"))
-    previous = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        "movie_id",
-        F.col("ratings").alias("prev_ratings"),
+    # Each count is also the previous one of the week after.
+    weeks = F.array(
+        F.struct("week_start", F.col("ratings"), F.lit(0).cast("long").alias("prev_ratings")),
+        F.struct(
+            F.date_add("week_start", 7).alias("week_start"),
+            F.lit(0).cast("long").alias("ratings"),
+            F.col("ratings").alias("prev_ratings"),
+        ),
     )
     rank_order = Window.partitionBy("week_start").orderBy(
         F.desc("increase"), F.desc("ratings"), F.asc("movie_id")
     )
     return (
-        weekly.join(previous, ["week_start", "movie_id"], "left")
-        .select(
-            "week_start",
-            "movie_id",
-            "ratings",
-            F.coalesce("prev_ratings", F.lit(0)).alias("prev_ratings"),
-        )
+        weekly.select("movie_id", F.inline(weeks))
+        .groupBy("week_start", "movie_id")
+        .agg(F.sum("ratings").alias("ratings"), F.sum("prev_ratings").alias("prev_ratings"))
         .withColumn("increase", F.col("ratings") - F.col("prev_ratings"))
         .filter(F.col("increase") > 0)
         .withColumn("rank", F.row_number().over(rank_order))

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee import session
 from marquee.operators import incremental as I
-from marquee.plans.star import Star
+from marquee.operators import star as S
+from marquee.sources.raw import raw_schema, read_raw_parquet
 from marquee.sources.tables import TableStore
 
+RATING_TABLES = ("raw_user_rating_history", "raw_ratings_for_additional_users")
+
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.StringType()), T.StructField("state_path", T.StringType())]
 )
@@ -65,6 +69,10 @@ class MergedState:
             return self.spark.createDataFrame([], self.schema)
         return self.store.read_version(state_path)
 
+    def restart(self) -> None:
+        """Merge the next step into an empty state; until then readers see the old one."""
+        self._known = ([], None)
+
     def merge(self, batch_ids: Iterable[str], batch: DataFrame) -> DataFrame:
         """Merge one step of batches; batches already in the ledger are skipped."""
         merged, _ = self._ledger()
@@ -117,22 +125,49 @@ def current_ratings_state(store: TableStore) -> MergedState:
     return MergedState(store, "current_ratings", I.CURRENT_STATE_SCHEMA, I.merge_current_ratings)
 
 
-# Months merged per step by the jobs below. Any grouping gives the same
-# result; larger steps mean fewer state versions.
-MONTHS_PER_STEP = 12
+def rating_files(spark: SparkSession, raw_dir: str) -> dict[str, tuple[str, str]]:
+    """Table and path of each file of the two rating tables, by path, size and time of change."""
+    files = {}
+    for table in RATING_TABLES:
+        listed = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(f"{raw_dir.rstrip('/')}/{table}.parquet")
+            .select("path", "length", F.unix_micros("modificationTime").alias("changed"))
+        )
+        files |= {f"{r.path}|{r.length}|{r.changed}": (table, r.path) for r in listed.toLocalIterator()}
+    return files
+
+
+def merge_new_files(state: MergedState, raw_dir: str) -> DataFrame:
+    """Merge the ratings of files that the ledger doesn't list, reading no others.
+
+    If a listed file has changed or is gone, the state is built anew from all files.
+    """
+    spark = session.configure(state.spark)
+    files = rating_files(spark, raw_dir)
+    if set(state.merged_batches()) - files.keys():
+        state.restart()
+    new = sorted(files.keys() - set(state.merged_batches()))
+    if not new:
+        return state.state()
+    ratings = []
+    for table in RATING_TABLES:
+        paths = [files[f][1] for f in new if files[f][0] == table]
+        ratings.append(
+            read_raw_parquet(spark, paths, table) if paths else spark.createDataFrame([], raw_schema(table))
+        )
+    return state.merge(new, S.fact_ratings(*ratings))
 
 
 def movies_kpi_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-movie statistics kept as running totals merged month by month."""
-    star = Star(spark, raw_dir)
+    """Per-movie statistics kept as running totals; each run merges only new files of ratings."""
     store = TableStore.for_input(spark, raw_dir)
-    totals = merge_month_batches(kpi_state(store), star.fact, per_step=MONTHS_PER_STEP)
-    return I.kpi_from_totals(totals)
+    return I.kpi_from_totals(merge_new_files(kpi_state(store), raw_dir))
 
 
 def upsert_ratings_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The current rating per user and movie, upserted month by month."""
-    star = Star(spark, raw_dir)
+    """The current rating per user and movie; each run merges only new files of ratings."""
     store = TableStore.for_input(spark, raw_dir)
-    return merge_month_batches(current_ratings_state(store), star.fact, per_step=MONTHS_PER_STEP)
-
+    return merge_new_files(current_ratings_state(store), raw_dir)

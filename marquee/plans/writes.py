@@ -17,8 +17,8 @@ from marquee.operators import quality as Q
 from marquee.operators import star as S
 from marquee.operators import views as V
 from marquee.plans.star import Star
-from marquee.sources.raw import RawTables
-from marquee.sources.tables import TableStore, input_key
+from marquee.sources.raw import RAW_COLUMNS, RawTables
+from marquee.sources.tables import TableStore, input_key, new_version_name
 
 # Published views, in build order: the movie KPIs come before the views that
 # read them.
@@ -89,7 +89,8 @@ def write_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
 def fact_ratings_partitioned_write(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the fact partitioned by year and month of rating time; rows per partition."""
     star = Star(spark, raw_dir)
-    path = f"{session.storage_root(spark)}/partitioned/{input_key(raw_dir)}/fact_ratings"
+    # A new table each time, so months that the source no longer has don't stay.
+    path = f"{session.storage_root(spark)}/partitioned/{input_key(raw_dir)}/fact_ratings/{new_version_name()}"
     return write_fact_by_month(star.fact, path)
 
 
@@ -110,9 +111,11 @@ def publish_views(dim: DataFrame, fact: DataFrame, raw_beliefs: DataFrame) -> di
 def refresh(spark: SparkSession, raw: RawTables, store: TableStore) -> DataFrame:
     """Rebuild ``dim_movies`` and ``fact_ratings`` and publish the seven views.
 
-    Returns one row per published object with its kind and row count.
+    All six raw tables are registered by name first; a missing one is an error. Returns one row per published object with its kind and row count.
     """
     session.configure(spark)
+    for table in RAW_COLUMNS:
+        raw.table(table).createOrReplaceTempView(table)
     dim = store.replace("dim_movies", S.dim_movies(raw.movies))
     fact = store.replace("fact_ratings", S.fact_ratings(raw.primary_ratings, raw.additional_ratings))
     views = publish_views(dim, fact, raw.beliefs)

@@ -76,25 +76,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, mode: str = "PERMIS
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A file written as one row group is read by one task, which leaves the
-    rest of the cluster idle while that task parses every row. Such an input
-    is hash-distributed on all its columns before any parsing (deterministic,
-    and unlike round-robin it needs no sort); an input already split into
-    enough partitions (the normal case for large tables) is left as it is, so
-    large scans never pay for an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df
-
-
-def read_raw_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet copy of a raw table, keeping exactly its declared columns."""
-    df = spark.read.parquet(path)
+def read_raw_parquet(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read a Parquet copy of a raw table, or some of its files, keeping exactly its declared columns."""
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     missing = [c for c in RAW_COLUMNS[table] if c not in df.columns]
     if missing:
         raise ValueError(f"{table} at {path} lacks declared columns {missing}")
@@ -125,8 +109,8 @@ class RawTables:
         if table not in RAW_COLUMNS:
             raise KeyError(f"unknown raw table {table}")
         if self.fmt == "csv":
-            return spread_small_input(read_raw_csv(self.spark, self.path(table), table))
-        return spread_small_input(read_raw_parquet(self.spark, self.path(table), table))
+            return read_raw_csv(self.spark, self.path(table), table)
+        return read_raw_parquet(self.spark, self.path(table), table)
 
     @property
     def movies(self) -> DataFrame:

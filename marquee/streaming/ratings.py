@@ -31,14 +31,13 @@ DEFAULT_LATENESS = "1 day"
 SESSION_GAP = "1801 seconds"
 
 
-def raw_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of one raw table from ``folder`` with its declared schema."""
-    return (
-        spark.readStream.schema(raw_schema(table))
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def raw_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream one raw table of ``folder``, a file or a folder of part files, with its declared schema.
+
+    All files that wait are read as one micro-batch, so how a backlog is split
+    into files doesn't make rows late.
+    """
+    return spark.readStream.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def fact_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +121,10 @@ def streaming_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        # The batch is read twice; its stateful totals are computed once.
+        batch.persist()
         upsert_by_key(where.tables, "movie_totals", batch, ["movie_id"])
+        batch.unpersist()
 
     run_to_end(
         totals.writeStream.outputMode("update")
