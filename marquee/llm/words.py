@@ -22,7 +22,7 @@ SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 # Bytes hashed at once, and bytes of text that one block of rows holds (a
 # longer text is a block of its own).
 SLICE_BYTES = 1 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
