@@ -19,24 +19,39 @@ KPI_KEYS = ("movie_id", "title", "genres", "release_year")
 MOVIE_SCATTER_COLUMNS = KPI_KEYS + ("total_ratings", "avg_rating")
 
 
+def movie_totals(fact: DataFrame) -> DataFrame:
+    """One row per rated movie: count ``n``, mean, sum of squared deviations, first and last time."""
+    return fact.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rating").alias("mean"),
+        (F.var_pop("rating") * F.count(F.lit(1))).alias("squares"),
+        F.min("rating_ts").alias("first_ts"),
+        F.max("rating_ts").alias("last_ts"),
+    )
+
+
 def movies_kpi(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per rated movie: count, mean, sample deviation, first and last time.
 
     Every fact row pairs with every catalog row of its id, or with NULL
     attributes when none matches, and rows group on id, title, genres and
     year. So an identically repeated catalog row counts each rating twice,
-    and ratings of unknown movies form a row with NULL attributes.
+    and ratings of unknown movies form a row with NULL attributes. The
+    ratings are totalled per movie first; only the totals meet the catalog.
     """
-    catalog = dim.select("movie_id", "title", "genres", "release_year")
+    catalog = dim.groupBy(*KPI_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = F.coalesce("copies", F.lit(1))
+    pairs = F.col("total_ratings")
     return (
-        join_catalog(fact.select("movie_id", "rating", "rating_ts"), catalog, "left")
-        .groupBy(*KPI_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("total_ratings"),
-            F.avg("rating").alias("avg_rating"),
-            F.stddev_samp("rating").alias("std_rating"),
-            F.min("rating_ts").alias("first_rating_ts"),
-            F.max("rating_ts").alias("last_rating_ts"),
+        join_catalog(movie_totals(fact), catalog, "left")
+        .withColumn("total_ratings", F.col("n") * copies)
+        .select(
+            *KPI_KEYS,
+            "total_ratings",
+            F.col("mean").alias("avg_rating"),
+            F.when(pairs > 1, F.sqrt(F.col("squares") * copies / (pairs - 1))).alias("std_rating"),
+            F.col("first_ts").alias("first_rating_ts"),
+            F.col("last_ts").alias("last_rating_ts"),
         )
     )
 
@@ -76,15 +91,22 @@ def genre_ratings(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def genre_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Count, mean and sample deviation of ratings per genre token."""
+    """Count, mean and sample deviation of ratings per genre token.
+
+    The ratings are totalled per movie first; only the totals meet the genres.
+    """
+    total, mean = F.col("total_ratings"), F.col("avg_rating")
+    squares = F.greatest(F.col("squares") + F.col("mean_squares") - total * mean * mean, F.lit(0.0))
     return (
-        genre_ratings(fact.select("movie_id", "rating"), dim)
+        join_catalog(movie_totals(fact), catalog_genres(dim), "inner")
         .groupBy("genre")
         .agg(
-            F.count(F.lit(1)).alias("total_ratings"),
-            F.avg("rating").alias("avg_rating"),
-            F.stddev_samp("rating").alias("std_rating"),
+            F.sum("n").alias("total_ratings"),
+            (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("avg_rating"),
+            F.sum("squares").alias("squares"),
+            F.sum(F.col("n") * F.col("mean") * F.col("mean")).alias("mean_squares"),
         )
+        .select("genre", total, mean, F.when(total > 1, F.sqrt(squares / (total - 1))).alias("std_rating"))
         .orderBy(F.desc("total_ratings"), F.desc("avg_rating"))
     )
 
