@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import columns as C
 from marquee.functions import reference_columns as R
 from marquee.operators import star as S
+from marquee.session import written_copy
 
 
 def monthly_active_users(fact: DataFrame) -> DataFrame:
@@ -132,61 +133,54 @@ def movie_yearly_ratings(fact: DataFrame) -> DataFrame:
 def user_sessions(fact: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Split each user's ratings into sessions broken by more than ``gap_seconds`` idle.
 
-    Rows at equal times share a session. A session starts at a row whose
-    previous row (same user, earlier time) is more than the gap before it.
-    The row-level windows run per (user, hour); what crosses an hour boundary
-    (the last time and the last session start of earlier hours) comes from a
-    per-user window over hourly summaries. So no task holds more than one
-    user-hour of rows, however active the user.
+    Rows at equal times share a session. The fact is read once, into the parts
+    of sessions that lie within one hour; these are written to the shared folder.
+    Parts then join up along each user's hours by their times alone, so no task
+    holds more than one user-hour of ratings, however active the user.
     """
-    rows = fact.select(
-        "user_id",
-        "movie_id",
-        "rating_ts",
-        F.date_trunc("hour", "rating_ts").alias("hour"),
-        F.unix_seconds("rating_ts").alias("sec"),
-    )
-    by_user = Window.partitionBy("user_id").orderBy("hour")
-    hourly = rows.groupBy("user_id", "hour").agg(F.max("sec").alias("hour_last"))
-    hourly = hourly.select("user_id", "hour", F.lag("hour_last").over(by_user).alias("before"))
-
     in_hour = Window.partitionBy("user_id", "hour").orderBy("sec")
-    prev = F.coalesce(F.lag("sec").over(in_hour), F.col("before"))
-    marked = rows.join(hourly, ["user_id", "hour"]).withColumn(
-        "start", F.when(prev.isNull() | (F.col("sec") - prev > gap_seconds), F.col("sec"))
-    )
-    marked = marked.withColumn(
-        "start_in_hour",
-        F.last("start", ignorenulls=True).over(
-            in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    carried = (
-        marked.groupBy("user_id", "hour")
-        .agg(F.max("start").alias("last_start"))
-        .select(
+    starts = F.lag("sec").over(in_hour).isNull() | (F.col("sec") - F.lag("sec").over(in_hour) > gap_seconds)
+    parts = (
+        fact.select(
             "user_id",
-            "hour",
-            F.last("last_start", ignorenulls=True)
-            .over(by_user.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("carried_start"),
+            "movie_id",
+            "rating_ts",
+            F.date_trunc("hour", "rating_ts").alias("hour"),
+            F.unix_seconds("rating_ts").alias("sec"),
+        )
+        .withColumn("start", F.when(starts, F.col("sec")))
+        .withColumn("part", F.max("start").over(in_hour))
+        .groupBy("user_id", "hour", "part")
+        .agg(
+            F.max("sec").alias("last"),
+            F.min("rating_ts").alias("first_ts"),
+            F.max("rating_ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("n"),
+            F.collect_set("movie_id").alias("movies"),
         )
     )
+    parts = written_copy(parts, "session_parts")
+    by_user = Window.partitionBy("user_id").orderBy("part")
+    before = F.lag("last").over(by_user)
+    sessions = (
+        parts.select("user_id", "part", "last")
+        .withColumn("start", F.when(before.isNull() | (F.col("part") - before > gap_seconds), F.col("part")))
+        .select("user_id", "part", F.max("start").over(by_user).alias("session"))
+    )
     return (
-        marked.join(carried, ["user_id", "hour"])
-        .withColumn("session", F.coalesce("start_in_hour", "carried_start"))
+        parts.join(sessions, ["user_id", "part"])
+        .select("user_id", "session", "first_ts", "last_ts", "n", F.posexplode("movies").alias("pos", "movie_id"))
         .groupBy("user_id", "session")
         .agg(
-            F.min("rating_ts").alias("session_start"),
-            F.max("rating_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("ratings"),
+            F.min("first_ts").alias("session_start"),
+            F.max("last_ts").alias("session_end"),
+            F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("ratings"),
             F.count_distinct("movie_id").alias("distinct_movies"),
         )
         .select("user_id", "session_start", "session_end", "ratings", "distinct_movies")
     )
 
 
-
 # Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
 
 MONTHLY_ACTIVE_USERS_SQL = R.with_tables(
