@@ -31,6 +31,10 @@ def profile_columns(table_name: str, raw: DataFrame) -> DataFrame:
         ).alias("cell")
     ).select("cell.column_name", "cell.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A zero for each column, so that those of an empty table are reported too.
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    zeros = names.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    per_value = per_value.unionByName(zeros)
     return per_value.groupBy("column_name").agg(
         F.lit(table_name).alias("table_name"),
         F.sum("n").alias("rows"),
