@@ -181,8 +181,14 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield fetched(files, root, ranges)
 
     order = ["archive", "offset"]
+    # Tasks are counted by the bytes they fetch: the index rows are tiny beside the records.
+    fetch = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-fetch // ARCHIVE_BYTES))
     return (
-        index.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(read, RECORD)
+        index.select(*order, "length")
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(read, RECORD)
     )
 
 
