@@ -162,7 +162,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         begin, last = ranges[0]["offset"], ranges[-1]
         with files.open_input_file(f"{root}/{last['archive']}") as archive:
             data = archive.read_at(last["offset"] + last["length"] - begin, begin)
-        return _rows([parse_record(data[r["offset"] - begin :][: r["length"]]) for r in ranges], schema)
+        starts = [(r["offset"] - begin, r["length"]) for r in ranges]
+        return _rows([parse_record(data[start : start + length]) for start, length in starts], schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(archives)
