@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marquee.llm.tokens import WordTokenizer
+from marquee.llm.tokens import word_tokenizer
 from marquee.llm.words import with_text_columns
 
 #: Rows of a task's output that are handed on at once, in tokens.
@@ -60,12 +60,9 @@ def tokenized(docs: DataFrame, text: str, carry: list[str], definition: str, end
     Ids take 16 bits in a text that has none over 65,535, else 32.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    made: list[WordTokenizer] = []
 
     def encode(texts: list[str | None]) -> dict:
-        if not made:
-            made.append(WordTokenizer(shared.value))
-        ids = [np.append(i, np.uint32(end_id)) for i in made[0].encode(texts)]
+        ids = [np.append(i, np.uint32(end_id)) for i in word_tokenizer(shared.value).encode(texts)]
         return {
             "_ids": [i.astype("<u2" if i.max() < 1 << 16 else "<u4").tobytes() for i in ids],
             "_tokens": np.array([i.size for i in ids], np.int64),

@@ -7,6 +7,7 @@ text are those of its words in a row.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -47,6 +48,12 @@ class WordTokenizer:
         self.ids.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a definition; all tasks of a Python worker share it and the words it remembers."""
+    return WordTokenizer(definition)
+
+
 def _words(text: str) -> list[bytes]:
     """The text's words with A-Z in lower case, unless control tokens, which heed it, may be among them."""
     data = text.encode("utf-8", "replace")
