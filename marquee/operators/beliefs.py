@@ -112,13 +112,18 @@ def belief_monthly_summary(beliefs: DataFrame) -> DataFrame:
 
 
 def belief_prediction_then_outcome(beliefs: DataFrame) -> DataFrame:
+    """Each seen outcome with the same user's latest earlier prediction of the movie, and its error."""
+    return outcomes_with_prediction(beliefs).drop("system_rating")
+
+
+def outcomes_with_prediction(beliefs: DataFrame) -> DataFrame:
     """Pair each seen outcome with the same user's latest earlier prediction of the movie.
 
     An as-of join done as one window per (user, movie): predictions and
     outcomes are unioned and ordered by time, with outcomes first at equal
     times (so only strictly earlier predictions count) and, among
-    predictions at one time, the highest rating and certainty last. Each
-    outcome then takes the last prediction before it. A window holds one
+    predictions at one time, the highest rating, certainty and system rating
+    last. Each outcome then takes the last prediction before it. A window holds one
     user's answers about one movie.
     """
     keyed = beliefs.filter(
@@ -135,6 +140,7 @@ def belief_prediction_then_outcome(beliefs: DataFrame) -> DataFrame:
             F.col("recorded_at").alias("predicted_at"),
             F.col("user_predicted_rating").alias("predicted_rating"),
             F.col("user_certainty").alias("user_certainty"),
+            F.col("system_predicted_rating").alias("system_rating"),
         ).alias("prediction"),
         F.lit(None).cast("double").alias("actual_rating"),
     )
@@ -153,6 +159,7 @@ def belief_prediction_then_outcome(beliefs: DataFrame) -> DataFrame:
             "kind",
             F.col("prediction.predicted_rating").asc_nulls_first(),
             F.col("prediction.user_certainty").asc_nulls_first(),
+            F.col("prediction.system_rating").asc_nulls_first(),
         )
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -169,6 +176,7 @@ def belief_prediction_then_outcome(beliefs: DataFrame) -> DataFrame:
             F.col("recorded_at").alias("rated_at"),
             "actual_rating",
             (F.col("actual_rating") - F.col("match.predicted_rating")).alias("error"),
+            F.col("match.system_rating").alias("system_rating"),
         )
     )
 

@@ -12,6 +12,7 @@ from marquee.operators import beliefs as B
 from marquee.operators import current as CU
 from marquee.operators import distributions as D
 from marquee.operators import genres as G
+from marquee.operators import history as H
 from marquee.operators import quality as Q
 from marquee.operators import recommendations as R
 from marquee.operators import similarity as SIM
@@ -285,3 +286,16 @@ def movie_pair_corating(spark: SparkSession, raw_dir: str) -> DataFrame:
 def movie_similarity_cosine(spark: SparkSession, raw_dir: str) -> DataFrame:
     current = CU.latest_rating_per_user_movie(Star(spark, raw_dir).fact)
     return SIM.movie_similarity_cosine(current)
+
+
+# Histories of users and movies
+
+
+def belief_prior_experience(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return H.belief_prior_experience(star.beliefs, star.fact)
+
+
+def user_movie_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return H.user_movie_journey(star.recommendations, star.beliefs, star.fact)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee import session
 from marquee.functions import columns as C
 from marquee.functions import reference_columns as R
+from marquee.operators import merging as MG
 from marquee.operators import quality as Q
 from marquee.operators import star as S
 from marquee.operators import views as V
@@ -60,6 +61,18 @@ def fact_rejects_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store.replace("fact_rejects", rejects)
 
 
+def merge_duplicate_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the fact and the movie dimension under one id per movie, and return the dimension.
+
+    Both tables keep the catalog's ids: the fact in ``listed_id``, the dimension in ``merged_ids``.
+    """
+    star = Star(spark, raw_dir)
+    store = TableStore.for_input(spark, raw_dir)
+    merged = MG.merged_ids(star.dim)
+    fact = store.replace("fact_ratings_merged", MG.under_merged_ids(star.fact, merged))
+    return store.replace("dim_movies_merged", MG.merged_movies(MG.under_merged_ids(star.dim, merged), fact))
+
+
 def write_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write fact rows under ``rating_year`` / ``rating_month`` partitions at ``path``.
 
