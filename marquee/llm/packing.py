@@ -1,21 +1,21 @@
 """Packing documents into token sequences that all hold the same mixture of sources.
 
 Each source is a queue of its documents' tokens. The output is one stream of
-windows; every window visits the queues in turn and takes each source's share of
-the whole input. What a share lacks to whole tokens is the source's deficit: it
-is carried on, so a queue is never a full token behind its share, and all queues
-run out in the last window. How far a queue is at any window follows from its
-length alone, so tasks lay out their part of a queue without waiting for others.
+windows, each as long as a sequence if not told otherwise; every window visits the
+queues in turn and takes each source's share of the whole input. What a share lacks
+to whole tokens is carried on, so a queue is always within a token of its share, and
+all queues run out in the last window. How far a queue is at any window follows from
+its length alone, so tasks lay out their part of a queue without waiting for others.
 The stream is cut into full sequences; only the last one can be shorter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,27 +31,37 @@ OUTPUT_TOKENS = 1 << 20
 class Layout:
     """Where each token of each source's queue stands in the stream.
 
-    Before window ``w``, a queue of ``n`` tokens has given ``ceil(w * n / windows)``.
+    The queues round their shares at different phases, so small sources take turns.
     """
 
     def __init__(self, lengths: list[int], window_tokens: int) -> None:
-        self.lengths = np.array(lengths, np.int64)
-        self.windows = max(1, round(sum(lengths) / window_tokens))
-        self.given = lru_cache(maxsize=64)(self._given)
-
-    def _given(self, window: int) -> np.ndarray:
-        whole, rest = np.divmod(self.lengths, self.windows)
-        return window * whole - (-window * rest) // self.windows
-
-    def runs(self, source: int, begin: int, end: int) -> Iterator[tuple[int, int, int]]:
-        """The tokens ``begin`` to ``end`` of a queue as runs: first token, token after the last, place in the stream."""
-        while begin < end:
-            window = begin * self.windows // int(self.lengths[source])
-            before, after = self.given(window), self.given(window + 1)
-            stop = min(end, int(after[source]))
-            ahead = int(before.sum() + (after - before)[:source].sum())
-            yield begin, stop, ahead + begin - int(before[source])
-            begin = stop
+        self.lengths, self.total, self.window_tokens = lengths, sum(lengths), window_tokens
+        self.windows = -(-self.total // window_tokens)
+
+    def given(self, source: int, windows: np.ndarray) -> np.ndarray:
+        """How many tokens a queue has given before each of ``windows``."""
+        length, phase = self.lengths[source], (source + 0.5) / len(self.lengths)
+        share = np.floor(windows * (self.window_tokens * (length / self.total)) + phase).astype(np.int64)
+        return np.where(windows < self.windows, np.minimum(share, length), length)
+
+    def window(self, source: int, tokens: np.ndarray) -> np.ndarray:
+        """The windows that take these tokens of a queue."""
+        phase = (source + 0.5) / len(self.lengths)
+        found = np.ceil((tokens + 1 - phase) / (self.window_tokens * (self.lengths[source] / self.total))) - 1
+        found = np.clip(found.astype(np.int64), 0, self.windows - 1)
+        # The quotient can be rounded across a window's edge.
+        found -= self.given(source, found) > tokens
+        return found + (self.given(source, found + 1) <= tokens)
+
+    def runs(self, source: int, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens ``begin`` to ``end`` of a queue as runs: their first tokens, and these tokens' places in the stream."""
+        # No full window takes fewer tokens than a step, so none is stepped over.
+        step = max(1, self.window_tokens * self.lengths[source] // self.total - 1)
+        windows = np.unique(self.window(source, np.append(np.arange(begin, end, step), end - 1)))
+        ahead = sum(self.given(other, windows + (other < source)) for other in range(len(self.lengths)))
+        first = self.given(source, windows)
+        starts = np.maximum(first, begin)
+        return starts, ahead + starts - first
 
 
 def tokenized(docs: DataFrame, text: str, carry: list[str], definition: str, end_id: int) -> DataFrame:
@@ -78,11 +88,12 @@ def pack(
     text: str = "text",
     source: str = "source",
     sequence_tokens: int = 2048,
-    window_tokens: int = 65_536,
+    window_tokens: int | None = None,
     end_id: int = 1,
 ) -> DataFrame:
     """All documents' tokens in sequences of ``sequence_tokens``, a row for each piece of a document.
 
+    Every window of ``window_tokens``, by default a sequence, holds each source's share of all tokens.
     ``tokenizer`` is the JSON definition of a tokenizer that never joins words.
     Each document is its token ids and ``end_id``; a null or empty text is only
     that. Columns: the document's id, ``start`` (its ids before the piece), ``length``,
@@ -123,32 +134,54 @@ def pack(
     arrow = to_arrow_schema(schema)
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout, reached, out, held = Layout(sizes, window_tokens), {}, [], 0
+        layout, reached = Layout(sizes, window_tokens or sequence_tokens), {}
         for batch in batches:
-            for row in batch.to_pylist():
-                name, count = row["_source"], row["_tokens"]
-                ids = np.frombuffer(row["_ids"], "<u2" if len(row["_ids"]) == 2 * count else "<u4").astype("<u4")
-                first = reached.get(name, begins[row["_range"], name])
-                reached[name] = first + count
-                for begin, end, place in layout.runs(numbers[name], first, first + count):
-                    while begin < end:
-                        sequence, offset = divmod(place, sequence_tokens)
-                        length = min(end - begin, sequence_tokens - offset)
-                        start = begin - first
-                        out.append(
-                            (row["_doc"], start, length, ids[start : start + length].tobytes(), count, sequence, offset)
-                        )
-                        begin, place, held = begin + length, place + length, held + length
-                        if held >= OUTPUT_TOKENS:
-                            yield _batch(out, arrow)
-                            out, held = [], 0
-        if out:
-            yield _batch(out, arrow)
+            names, ranges = batch.column("_source").to_pylist(), batch.column("_range").to_pylist()
+            limits = np.cumsum(batch.column("_tokens").to_numpy())
+            queue = np.array([numbers[n] for n in names], np.int64)
+            cuts = np.flatnonzero((np.diff(queue) != 0) | (np.diff(limits // OUTPUT_TOKENS) != 0)) + 1
+            for low, high in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+                if high > low:
+                    begin = reached.get(names[low], begins[ranges[low], names[low]])
+                    rows = batch.slice(low, high - low)
+                    reached[names[low]] = begin + pc.sum(rows.column("_tokens")).as_py()
+                    yield from _pieces(rows, layout, int(queue[low]), begin, sequence_tokens, arrow)
 
     return queues.mapInArrow(lay_out, schema)
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema
-    )
+def _pieces(
+    rows: pa.RecordBatch, layout: Layout, source: int, begin: int, sequence_tokens: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of documents that follow each other in a queue, from its token ``begin`` on."""
+    counts = rows.column("_tokens").to_numpy()
+    texts = zip(rows.column("_ids").to_pylist(), counts, strict=True)
+    ids = np.concatenate([np.frombuffer(t, "<u2" if len(t) == 2 * n else "<u4") for t, n in texts], dtype="<u4")
+    documents = begin + np.cumsum(counts) - counts
+    end = begin + ids.size
+    runs, places = layout.runs(source, begin, end)
+    # The sequences that begin inside a run.
+    inside = (places + np.diff(runs, append=end) - 1) // sequence_tokens - places // sequence_tokens
+    run = np.repeat(np.arange(runs.size), inside)
+    nth = np.arange(run.size) - np.repeat(np.cumsum(inside) - inside, inside) + 1
+    sequences = runs[run] + (places[run] // sequence_tokens + nth) * sequence_tokens - places[run]
+    starts = np.unique(np.concatenate([documents, runs, sequences]))
+    lengths = np.diff(starts, append=end)
+    document = np.searchsorted(documents, starts, "right") - 1
+    run = np.searchsorted(runs, starts, "right") - 1
+    sequence, offset = np.divmod(places[run] + starts - runs[run], sequence_tokens)
+    cuts = np.flatnonzero(np.diff((starts - begin) // OUTPUT_TOKENS)) + 1
+    for low, high in zip([0, *cuts], [*cuts, starts.size], strict=True):
+        part = slice(low, high)
+        first, bounds = starts[low] - begin, np.append(0, np.cumsum(lengths[part]))
+        data = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids[first : first + bounds[-1]])]
+        columns = [
+            rows.column("_doc").take(pa.array(document[part])),
+            starts[part] - documents[document[part]],
+            lengths[part],
+            pa.Array.from_buffers(pa.binary(), high - low, data),
+            counts[document[part]],
+            sequence[part],
+            offset[part],
+        ]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from marquee.llm.frames import word_count
 from marquee.llm.lines import drop_shared_lines
 from marquee.llm.mixing import target_sizes, with_copies
-from marquee.llm.packing import pack
+from marquee.llm.packing import Layout, pack
 from marquee.llm.repetition import measure, with_quality
 from marquee.llm.sharding import contiguous_shards
 
@@ -145,6 +145,33 @@ def test_packed_pieces_restore_every_document(spark, docs, texts, tokenizer_fold
         assert all(abs(held[s] - 512 * share[s]) < 20 for s in share)
 
 
+def test_every_sequence_holds_the_mixture(docs, tokenizer_folder):
+    with open(f"{tokenizer_folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        pieces = pack(docs, file.read(), sequence_tokens=64).collect()
+    held, share = defaultdict(Counter), Counter()
+    total = sum(p.length for p in pieces)
+    for p in pieces:
+        held[p.sequence_id][p.doc_id % 4] += p.length
+        share[p.doc_id % 4] += p.length / total
+    assert len(held) > 100
+    for number, found in held.items():
+        size = min(64, total - 64 * number)
+        assert all(abs(found[s] - size * share[s]) <= 4 for s in share)
+
+
+@pytest.mark.parametrize("lengths", [[1], [5000, 1, 3, 900, 64], [7] * 300, [1, 100_000], [640, 640]])
+def test_every_place_of_the_stream_is_taken_once(lengths):
+    layout, places = Layout(lengths, 64), []
+    for source, length in enumerate(lengths):
+        for begin in range(0, length, 777):
+            end = min(length, begin + 777)
+            starts, at = layout.runs(source, begin, end)
+            assert starts[0] == begin
+            for start, stop, place in zip(starts, [*starts[1:], end], at, strict=True):
+                places += range(place, place + stop - start)
+    assert sorted(places) == list(range(sum(lengths)))
+
+
 def test_empty_tables_stay_empty(spark, tokenizer_folder):
     none = frame(spark, ["x"]).where("doc_id < 0")
     assert drop_shared_lines(none).count() == 0
