@@ -139,13 +139,14 @@ def with_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     max_repeat_words: int = 100,
+    long_repeat_percent: int = 1,
 ) -> DataFrame:
     """``docs`` with the measures of their texts, ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than ``min_words`` words, or with more
     than ``max_repeat_percent`` of its words inside sequences of eight words or more
     that the text holds twice. It is kept if it passes and no repeat is longer than
-    ``max_repeat_words`` words. Null and empty texts fail. Every row is judged on its
+    ``max_repeat_words`` words or, in long texts, ``long_repeat_percent`` of its words. Null and empty texts fail. Every row is judged on its
     own text, so repeated rows and ids don't matter. ``carry`` names the columns to
     return (all, if not given); those named like a measure are replaced.
     """
@@ -154,8 +155,11 @@ def with_quality(
     failed = (F.col("n_words") < min_words) | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent
     )
+    short = (F.col("longest_repeat") <= max_repeat_words) | (
+        F.col("longest_repeat") * 100 <= F.col("n_words") * long_repeat_percent
+    )
     return (
         with_text_columns(docs, text, carry, MEASURES, measure)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("longest_repeat") <= max_repeat_words))
+        .withColumn("kept", ~F.col("base_failed") & short)
     )

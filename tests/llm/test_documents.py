@@ -114,6 +114,16 @@ def test_quality_keeps_plain_texts(docs, texts):
         assert r.kept == plain and r.base_failed == (not plain)
 
 
+def test_the_longest_allowed_repeat_grows_with_the_text(spark):
+    def quoting(n_words: int, repeat: int) -> str:
+        plain = [f"w{i}" for i in range(n_words - repeat)]
+        return " ".join(plain + plain[:repeat])
+
+    texts = [quoting(1000, 100), quoting(1000, 101), quoting(100_000, 101), quoting(100_000, 1000), quoting(100_000, 1001)]
+    kept = {r.doc_id: r.kept for r in with_quality(frame(spark, texts)).collect()}
+    assert kept == {0: True, 1: False, 2: True, 3: True, 4: False}
+
+
 def test_packed_pieces_restore_every_document(spark, docs, texts, tokenizer_folder):
     path = f"{tokenizer_folder}/word_bpe_49k.json"
     with open(path, encoding="utf-8") as file:
