@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import word_count
+from marquee.llm.frames import WORD_PATTERN, word_count
 from marquee.llm.lines import drop_shared_lines
 from marquee.llm.mixing import with_copies
 from marquee.llm.near_duplicates import drop_near_duplicates
@@ -28,9 +28,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that ten or more of them share; a shared line stays where it comes first.
 
-    ``n_chars`` follows the text.
+    ``n_chars`` follows the text. Documents that lose all their words are left out.
     """
     cut = drop_shared_lines(docs, keep_first=True)
+    # A dropped line had words, so only documents without one can have been wordless before.
+    cut = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
     chars = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", chars).select(*docs.columns)
 

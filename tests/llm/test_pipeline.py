@@ -7,7 +7,7 @@ from collections import Counter
 
 import corpus_pipeline
 import pytest
-from llm_texts import LOWER, words
+from llm_texts import LOWER, frame, words
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +55,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, documents, tokeniz
     assert held == {i: n * whole[i] for i, n in copies.items()}
 
 
+def test_copies_emptied_of_their_lines_are_left_out(spark):
+    copy = "one two\nthree"
+    texts = [copy] * 12 + [f"{copy}\nfour", "", " \n", None]
+    rows = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, rows, "").collect()}
+    assert found == {0: copy, 12: "four", 13: "", 14: " \n", 15: ""}
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, documents, tokenizer_folder):
     folder = f"{storage_root(spark)}/test-{uuid.uuid4().hex}"
     documents.where("doc_id < 0").write.parquet(f"{folder}/documents.parquet")
