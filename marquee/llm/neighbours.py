@@ -5,7 +5,7 @@ that it reaches by following the nearest centre. A query visits leaves best firs
 a priority queue holds the clusters seen so far by their centres' nearness. How
 many leaves all queries visit is widened until a set of queries with known
 answers, found by comparing them with every vector, reaches the wanted recall.
-Equal vectors are filed once, with as many of their smallest ids as a result can hold.
+Vectors of the same direction are filed once, with as many of their smallest ids as a result can hold.
 """
 
 from __future__ import annotations
@@ -108,6 +108,12 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def direction(vector: Column) -> Column:
+    """A usable vector in double precision, divided by its largest absolute component; equal for all its multiples."""
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    return F.transform(vector, lambda x: x.cast("double") / largest)
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -139,7 +145,7 @@ def nearest(
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the cosine in double
     precision, ties going to the smaller id; all others, if there are fewer. Vectors without a
     direction (``usable``), rows without an id and vectors of another length than most
-    take no part. Repeated rows count once; a query never finds its own id. The tree is
+    take no part. Rows equal in id and direction count once; a query never finds its own id. The tree is
     fitted on about ``sample_rows`` vectors and the number of visited leaves on about
     ``sample_queries`` queries; every vector is filed. Other columns are ignored.
     """
@@ -150,7 +156,9 @@ def nearest(
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == sizes["size"]).dropDuplicates(["id", "vector"])
+    rows = rows.where(F.size("vector") == sizes["size"]).withColumn("vector", direction(F.col("vector")))
+    # Of rows that count once, any can ask.
+    rows = rows.groupBy("id", "vector").agg(F.bool_or("asks").alias("asks"))
     smallest = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     filed = (
         rows.withColumn("nth", smallest)

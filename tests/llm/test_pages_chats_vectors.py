@@ -104,3 +104,13 @@ def test_neighbours_are_found_and_ties_ordered(spark):
     few = neighbours.nearest(frame_.where("vec_id < 3"), F.lit(True)).collect()
     assert sorted((r.query_id, r["rank"]) for r in few) == [(i, k) for i in range(3) for k in (1, 2)]
     assert neighbours.nearest(frame_.where("vec_id = 5000"), F.lit(True)).count() == 0
+
+
+def test_multiples_of_a_vector_tie_by_id(spark):
+    rows = [(i, [float(2 ** (i % 30)), -float(2 ** (i % 30)) / 2, 0.0]) for i in range(30)]
+    rows += [(i, [float(i), 3.0, 1.0]) for i in range(30, 60)] + [(3, [3.0, -1.5, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    found: dict[int, list] = {}
+    for r in neighbours.nearest(vectors, F.col("vec_id").isin(3, 29)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {3: [0, 1, 2, 4, 5], 29: [0, 1, 2, 3, 4]}
