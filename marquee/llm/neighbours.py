@@ -111,7 +111,8 @@ def usable(vector: Column) -> Column:
 def direction(vector: Column) -> Column:
     """A usable vector in double precision, divided by its largest absolute component; equal for all its multiples."""
     largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
-    return F.transform(vector, lambda x: x.cast("double") / largest)
+    # As a lambda's argument the largest component is found once, not for each component.
+    return F.transform(F.array(largest), lambda m: F.transform(vector, lambda x: x.cast("double") / m))[0]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
