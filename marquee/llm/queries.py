@@ -20,7 +20,10 @@ from marquee.llm import (
     near_duplicates,
     neighbours,
     packing,
+    phrases,
     repetition,
+    search,
+    secrets,
     sharding,
     toxicity,
     warc,
@@ -129,3 +132,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: those that links of 0.8 similarity join."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document, as places in its text."""
+    docs = secrets.find_secrets(_table(spark, folder, "documents"), carry=["doc_id"])
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+    known = F.filter("secrets", lambda s: s.kind != "random")
+    return docs.select(
+        "doc_id",
+        *(count(kind) for kind in ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that each benchmark item's words point to most."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
