@@ -7,6 +7,7 @@ text are those of its words in a row.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -25,17 +26,45 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids: dict[bytes, bytes] = {}
+        # Words of the letters a-z go to the model as they are, which saves the steps before it, if these leave
+        # them alone; so do those that end in a mark which becomes tokens of its own.
+        letters, before = "abcdefghijklmnopqrstuvwxyz", self.tokenizer.pre_tokenizer
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        parts = lambda text: [p for p, _ in before.pre_tokenize_str(normal(text))] if before else []
+        self.plain = parts(letters) == [letters]
+        self.ends = {
+            mark.encode(): np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
+            for mark in ".,;:!?"
+            if parts(letters + mark) == [letters, mark]
+        }
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers; none for a null text."""
-        texts_words = [_words(t) if t else [] for t in texts]
         if len(self.ids) > self.REMEMBERED:
             self.ids.clear()
-        new = list(set().union(*texts_words) - self.ids.keys())
+        known, found, late = self.ids.__getitem__, [], {}
+        for i, text in enumerate(texts):
+            words = _words(text) if text else []
+            try:
+                found.append(b"".join(map(known, words)))
+            except KeyError:
+                found.append(b"")
+                late[i] = words
+        new = list(set().union(*late.values()) - self.ids.keys())
+        if self.plain:
+            stems = {w[:-1] if w[-1:] in self.ends else w for w in new}
+            for word in filter(bytes.isalpha, stems - self.ids.keys()):
+                tokens = self.tokenizer.model.tokenize(word.decode())
+                self.ids[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            for word in new:
+                if word[-1:] in self.ends and word[:-1] in self.ids:
+                    self.ids[word] = self.ids[word[:-1]] + self.ends[word[-1:]]
+            new = [w for w in new if w not in self.ids]
         for low in range(0, len(new), self.TOGETHER):
             self._learn(new[low : low + self.TOGETHER])
-        known = self.ids.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in texts_words]
+        for i, words in late.items():
+            found[i] = b"".join(map(known, words))
+        return [np.frombuffer(f, "<u4") for f in found]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode the words in a row, and tell their ids apart by where each token begins."""
