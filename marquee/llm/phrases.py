@@ -30,7 +30,7 @@ NO_LANGUAGE = "und"
 #: Phrases that a trie holds at most, about 100 MB. Where more are frequent, the last trie that fits prunes less.
 TRIE_PHRASES = 2_000_000
 #: Text whose phrases are counted before they leave the task.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 
 
 class Trie:
@@ -43,6 +43,8 @@ class Trie:
     STEPS = 3
     #: States with this many next ones get 256 places of their own.
     WIDE = 12
+    #: Words that walk the trie at the same time.
+    TOGETHER = 1 << 18
 
     def __init__(self, sequences: np.ndarray) -> None:
         self.length = sequences.shape[1]
@@ -96,35 +98,37 @@ class Trie:
 
     def begins(self, words: np.ndarray) -> np.ndarray:
         """Whether a sequence of the trie begins at each of ``words`` (-1 for a word without a number)."""
-        last = max(0, words.size - self.length + 1)
-        state = np.zeros(last, np.int64)
-        at = np.arange(last)
-        for k in range(self.length):
-            word = words[at + k]
-            state, at, word = state[word >= 0], at[word >= 0], word[word >= 0]
-            for shift in (16, 8, 0):
-                following = self.base[state] + ((word >> shift) & 255)
-                on = self.check[following] == state
-                # The root is the only state that nothing leads to.
-                on &= following != 0
-                state, at, word = following[on], at[on], word[on]
         found = np.zeros(words.size, bool)
-        found[at] = True
+        last = words.size - self.length + 1
+        for low in range(0, last, self.TOGETHER):
+            at = np.arange(low, min(low + self.TOGETHER, last))
+            state = np.zeros(at.size, np.int64)
+            for k in range(self.length):
+                word = words[at + k]
+                state, at, word = state[word >= 0], at[word >= 0], word[word >= 0]
+                for shift in (16, 8, 0):
+                    following = self.base[state] + ((word >> shift) & 255)
+                    # The root is the only state that nothing leads to.
+                    on = (self.check[following] == state) & (following != 0)
+                    state, at, word = following[on], at[on], word[on]
+            found[at] = True
         return found
 
 
 class Pruner:
     """Tells where phrases can be frequent, from a trie of shorter frequent ones."""
 
-    def __init__(self, words: dict[str, tuple[int, np.ndarray]], trie: Trie) -> None:
+    def __init__(self, words: dict[str, tuple[np.ndarray, np.ndarray]], trie: Trie) -> None:
         self.words, self.trie = words, trie
 
     def open(self, language: str, hashes: np.ndarray, length: int) -> np.ndarray:
         """Whether all of the trie's length in the ``length`` words from each word on are frequent."""
-        first, known = self.words.get(language, (0, np.zeros(1, np.uint64)))
-        place = np.minimum(np.searchsorted(known, hashes), known.size - 1)
-        inside = self.trie.begins(np.where(known[place] == hashes, first + place, -1))
         count = max(0, hashes.size - length + 1)
+        if language not in self.words:
+            return np.zeros(count, bool)
+        known, numbers = self.words[language]
+        place = np.minimum(np.searchsorted(known, hashes), known.size - 1)
+        inside = self.trie.begins(np.where(known[place] == hashes, numbers[place], np.int32(-1)))
         return np.logical_and.reduce([inside[k : k + count] for k in range(length - self.trie.length + 1)])
 
 
@@ -178,20 +182,24 @@ def _pruner(words: DataFrame, phrases: DataFrame, length: int) -> Pruner | None:
     """A pruner from the frequent phrases of ``length`` words; none if they don't fit into a trie."""
     if words.count() > TRIE_PHRASES or phrases.count() > TRIE_PHRASES:
         return None
-    table = words.select("lang", F.col("phrase")[0].alias("word")).toArrow()
+    table = words.select("lang", F.col("phrase")[0].alias("word"), "n").toArrow()
     languages, hashes = table.column("lang").to_numpy(), table.column("word").to_numpy().view(np.uint64)
-    numbered, first = {}, 0
+    # Frequent words get small numbers, which share their first steps in the trie.
+    numbers = np.empty(hashes.size, np.int32)
+    numbers[np.lexsort((hashes, -table.column("n").to_numpy()))] = np.arange(hashes.size)
+    numbered = {}
     for language in sorted(set(languages)):
-        numbered[language] = first, np.sort(hashes[languages == language])
-        first += numbered[language][1].size
+        own = np.flatnonzero(languages == language)
+        own = own[np.argsort(hashes[own])]
+        numbered[language] = hashes[own], numbers[own]
     table = phrases.select("lang", *(F.col("phrase")[k].alias(f"w{k}") for k in range(length))).toArrow()
     languages = table.column("lang").to_numpy()
-    sequences = np.empty((table.num_rows, length), np.int64)
-    for language, (first, known) in numbered.items():
+    sequences = np.empty((table.num_rows, length), np.int32)
+    for language, (known, numbers) in numbered.items():
         own = languages == language
         for k in range(length):
             hashes = table.column(f"w{k}").to_numpy()[own].view(np.uint64)
-            sequences[own, k] = first + np.searchsorted(known, hashes)
+            sequences[own, k] = numbers[np.searchsorted(known, hashes)]
     return Pruner(numbered, Trie(sequences))
 
 
