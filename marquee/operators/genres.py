@@ -149,6 +149,32 @@ def release_decade_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def rating_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Ratings, their mean and their users by genre, release decade and cohort, with all subtotals.
+
+    ``all_genres``, ``all_decades`` and ``all_src`` tell a total from the group of movies without a year. Each
+    user's ratings are added up before the totals are, so that only these sums are counted several times.
+    """
+    catalog = dim.select(
+        "movie_id",
+        (F.floor(F.col("release_year") / 10) * 10).cast("long").alias("decade"),
+        F.explode(C.genre_tokens("genres")).alias("genre"),
+    )
+    users = (
+        join_catalog(fact, catalog, "inner")
+        .groupBy("genre", "decade", "src", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    )
+    return users.cube("genre", "decade", "src").agg(
+        (F.grouping("genre") == 1).alias("all_genres"),
+        (F.grouping("decade") == 1).alias("all_decades"),
+        (F.grouping("src") == 1).alias("all_src"),
+        F.sum("n").alias("total_ratings"),
+        (F.sum("stars") / F.sum("n")).alias("avg_rating"),
+        F.count_distinct("user_id").alias("users"),
+    ).where("total_ratings is not null")
+
+
 def rating_age_at_release(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Rating volume and mean by years between release and rating."""
     catalog = dim.filter(F.col("release_year").isNotNull()).select("movie_id", "release_year")
@@ -240,6 +266,16 @@ FROM fact f JOIN dim d ON f.movie_id = d.movie_id WHERE d.release_year IS NOT NU
     **_STAR,
 )
 
+RATING_CUBE_SQL = R.with_tables(
+    f"""SELECT genre, decade, src, grouping(genre) = 1 AS all_genres, grouping(decade) = 1 AS all_decades,
+       grouping(src) = 1 AS all_src, count(*) AS total_ratings, avg(rating) AS avg_rating,
+       count(DISTINCT user_id) AS users
+FROM (SELECT f.*, d.release_year // 10 * 10 AS decade, unnest({R.sql_genre_tokens("d.genres")}) AS genre
+      FROM fact f JOIN dim d USING (movie_id))
+GROUP BY CUBE (genre, decade, src) HAVING count(*) > 0""",
+    **_STAR,
+)
+
 GENRE_SHARE_BY_COHORT_SQL = R.with_tables(
     """
 SELECT src, genre, ratings, ratings / sum(ratings) OVER (PARTITION BY src) AS share

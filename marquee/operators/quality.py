@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,6 +136,61 @@ def near_duplicate_titles(dim: DataFrame) -> DataFrame:
     )
 
 
+#: Characters at a title's start whose deletions are compared, and how far titles may differ.
+TITLE_START, TITLE_EDITS = 16, 2
+
+
+def deletions(text: Column) -> Column:
+    """All strings that ``text`` becomes without none, one or two of its characters."""
+    size = F.length(text)
+    without = lambda t, i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t)))
+    places = lambda n: F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    one = F.transform(places(size), lambda i: without(text, i))
+    # The second one is deleted behind the first, so that no pair is made twice.
+    two = F.transform(
+        places(size),
+        lambda i: F.transform(
+            F.filter(places(size - 1), lambda j: j >= i), lambda j: without(without(text, i), j)
+        ),
+    )
+    return F.array_distinct(F.concat(F.array(text), one, F.flatten(two)))
+
+
+def misspelt_titles(dim: DataFrame) -> DataFrame:
+    """Pairs of normalized titles of the same year that one or two characters tell apart.
+
+    Two such titles become equal when up to two characters of each are deleted, and so do
+    their starts. Only titles that share such a shortened start are compared in full.
+    """
+    titles = (
+        dim.filter(F.col("movie_id").isNotNull() & F.col("title").isNotNull())
+        .select("movie_id", "release_year", normalize_title("title").alias("title"))
+        .groupBy("release_year", "title")
+        .agg(F.array_sort(F.collect_set("movie_id")).alias("movie_ids"))
+    )
+    shortened = titles.select(
+        F.coalesce("release_year", F.lit(-1)).alias("year"),
+        "title",
+        F.explode(F.transform(deletions(F.substring("title", 1, TITLE_START)), lambda s: F.xxhash64(s))).alias("start"),
+    )
+    a, b = (shortened.withColumnRenamed("title", f"title_{side}") for side in "ab")
+    close = F.abs(F.length("title_a") - F.length("title_b")) <= TITLE_EDITS
+    pairs = (
+        a.join(b, ["year", "start"])
+        .where((F.col("title_a") < F.col("title_b")) & close)
+        .select("year", "title_a", "title_b")
+        .distinct()
+        .withColumn("edits", F.levenshtein("title_a", "title_b", TITLE_EDITS))
+        .where("edits > 0")
+    )
+    ids = titles.withColumn("year", F.coalesce("release_year", F.lit(-1)))
+    for side in "ab":
+        named = ids.select("year", F.col("title").alias(f"title_{side}"), F.col("movie_ids").alias(f"movie_ids_{side}"))
+        pairs = pairs.join(named, ["year", f"title_{side}"])
+    year = F.when(F.col("year") >= 0, F.col("year")).alias("release_year")
+    return pairs.select(year, "title_a", "title_b", "edits", "movie_ids_a", "movie_ids_b")
+
+
 def catalog_ids(dim: DataFrame) -> DataFrame:
     """Distinct non-NULL ids of the catalog."""
     return dim.filter(F.col("movie_id").isNotNull()).select("movie_id").distinct()

@@ -136,6 +136,35 @@ def recommended_vs_rated_movies(fact: DataFrame, recs: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, stating what the functions above return.
 
+
+def time_to_rating(recommendations: DataFrame, fact: DataFrame) -> DataFrame:
+    """How many recommended movies are still unrated after each day, as a survival curve.
+
+    A user and a movie are watched from the first time it was recommended until the user rates it or the
+    ratings end. Pairs rated before are left out. Those still unrated at the end count as
+    ``at_risk`` up to there and as ``censored``, not as never rated.
+    """
+    pair = ["user_id", "movie_id"]
+    shown = recommendations.dropna(subset=[*pair, "shown_at"]).groupBy(*pair).agg(F.min("shown_at").alias("start"))
+    rated = fact.groupBy(*pair).agg(F.min("rating_ts").alias("rated_at"))
+    end = fact.agg(F.max("rating_ts").alias("end")).first()["end"]
+    ends = F.coalesce("rated_at", F.lit(end).cast("timestamp"))
+    days = (
+        shown.where(F.col("start") <= F.lit(end).cast("timestamp"))
+        .join(rated, pair, "left")
+        .where(F.col("rated_at").isNull() | (F.col("rated_at") >= F.col("start")))
+        .groupBy(F.floor((F.unix_micros(ends) - F.unix_micros("start")) / 86_400_000_000).alias("day"))
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count("rated_at").alias("rated"))
+    )
+    # One row for each day from here on, so a single task can run through them.
+    later = Window.orderBy(F.desc("day"))
+    return (
+        days.withColumn("at_risk", F.sum("pairs").over(later))
+        .withColumn("unrated_share", F.product(1 - F.col("rated") / F.col("at_risk")).over(Window.orderBy("day")))
+        .select("day", "at_risk", "rated", (F.col("pairs") - F.col("rated")).alias("censored"), "unrated_share")
+    )
+
+
 RECOMMENDATION_VS_OUTCOME_SQL = R.with_tables(
     """
 SELECT user_id, movie_id, rating, rating_ts, src, shown_at, predicted_rating, abs_error FROM (
@@ -152,6 +181,26 @@ SELECT user_id, movie_id, rating, rating_ts, src, shown_at, predicted_rating, ab
     "AND predicted_rating IS NOT NULL",
 )
 
+TIME_TO_RATING_SQL = R.with_tables(
+    """
+SELECT day, sum(n) OVER later AS at_risk, rated, n - rated AS censored,
+       product(1 - rated / sum_later) OVER (ORDER BY day) AS unrated_share
+FROM (SELECT *, sum(n) OVER (ORDER BY day DESC) AS sum_later
+      FROM (SELECT (epoch(least(coalesce(first_rating, last), last)) - epoch(start))::BIGINT // 86400 AS day,
+                   count(*) AS n, count(first_rating) AS rated
+            FROM (SELECT user_id, movie_id, min(shown_at) AS start FROM recs
+                  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND shown_at IS NOT NULL GROUP BY ALL)
+            LEFT JOIN (SELECT user_id, movie_id, min(rating_ts) AS first_rating FROM fact GROUP BY ALL)
+                 USING (user_id, movie_id)
+            CROSS JOIN (SELECT max(rating_ts) AS last FROM fact)
+            WHERE start <= last AND (first_rating IS NULL OR first_rating >= start)
+            GROUP BY day))
+WINDOW later AS (ORDER BY day DESC)
+""",
+    fact=S.FACT_RATINGS_SQL,
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+)
+
 RECOMMENDATION_HIT_RATE_SQL = R.with_tables(
     """
 SELECT s.user_id, count(*) AS recommended,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import reference_columns as R
@@ -69,6 +69,35 @@ def sample_fact_ratings(fact: DataFrame, fraction: float = 0.01, seed: int = 17)
     )
 
 
+#: Registers of a distinct-count sketch, as a power of two: the standard error is about 1.2%.
+SKETCH_SIZE = 13
+RATER_SKETCH_SCHEMA = "movie_id long, month date, raters binary"
+
+
+def merge_rater_sketches(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each movie's and month's sketch of its raters, updated with a batch of fact rows."""
+    new = batch.groupBy("movie_id", F.trunc("rating_ts", "month").alias("month")).agg(
+        F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("raters")
+    )
+    return state.unionByName(new).groupBy("movie_id", "month").agg(F.hll_union_agg("raters").alias("raters"))
+
+
+def rater_sketches_by_period(sketches: DataFrame) -> DataFrame:
+    """How many users rated a movie in each month, in the twelve months up to it, and until then, from sketches alone.
+
+    Users active in several months count once. A movie's months are few, so one task can hold them.
+    """
+    month = Window.partitionBy("movie_id").orderBy(F.year("month") * 12 + F.month("month"))
+    raters = lambda span: F.hll_sketch_estimate(F.hll_union_agg("raters").over(span))
+    return sketches.select(
+        "movie_id",
+        "month",
+        F.hll_sketch_estimate("raters").alias("est_month"),
+        raters(month.rangeBetween(-11, 0)).alias("est_12_months"),
+        raters(month.rangeBetween(Window.unboundedPreceding, 0)).alias("est_to_date"),
+    )
+
+
 # Reference SQL (DuckDB): the exact heavy hitters, which the sketch must report.
 
 HEAVY_HITTER_MOVIES_SQL = R.with_tables(

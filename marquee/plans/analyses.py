@@ -15,6 +15,7 @@ from marquee.operators import genres as G
 from marquee.operators import history as H
 from marquee.operators import quality as Q
 from marquee.operators import recommendations as R
+from marquee.operators import shifts as SH
 from marquee.operators import similarity as SIM
 from marquee.operators import sketches as SK
 from marquee.operators import time_series as TS
@@ -99,6 +100,11 @@ def release_decade_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return G.release_decade_performance(star.fact, star.dim)
 
 
+def rating_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return G.rating_cube(star.fact, star.dim)
+
+
 def rating_age_at_release(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star(spark, raw_dir)
     return G.rating_age_at_release(star.fact, star.dim)
@@ -299,3 +305,19 @@ def belief_prior_experience(spark: SparkSession, raw_dir: str) -> DataFrame:
 def user_movie_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
     star = Star(spark, raw_dir)
     return H.user_movie_journey(star.recommendations, star.beliefs, star.fact)
+
+
+# Changes, spelling and the time that ratings take
+
+
+def movie_rating_shifts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return SH.movie_rating_shifts(Star(spark, raw_dir).fact)
+
+
+def misspelt_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.misspelt_titles(Star(spark, raw_dir).dim)
+
+
+def time_to_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return R.time_to_rating(star.recommendations, star.fact)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from marquee import session
 from marquee.operators import incremental as I
+from marquee.operators import sketches as SK
 from marquee.operators import star as S
 from marquee.sources.raw import raw_schema, read_raw_parquet
 from marquee.sources.tables import TableStore
@@ -171,3 +172,10 @@ def upsert_ratings_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The current rating per user and movie; each run merges only new files of ratings."""
     store = TableStore.for_input(spark, raw_dir)
     return merge_new_files(current_ratings_state(store), raw_dir)
+
+
+def rater_sketches_by_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each movie's raters by month, year and to date, from stored monthly sketches; each run adds only new files of ratings."""
+    schema = T._parse_datatype_string(SK.RATER_SKETCH_SCHEMA)
+    state = MergedState(TableStore.for_input(spark, raw_dir), "rater_sketches", schema, SK.merge_rater_sketches)
+    return SK.rater_sketches_by_period(merge_new_files(state, raw_dir))

@@ -7,7 +7,7 @@ replacement goes through versions, so readers never see a partial table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import session
@@ -107,6 +107,59 @@ def fact_ratings_partitioned_write(spark: SparkSession, raw_dir: str) -> DataFra
     return write_fact_by_month(star.fact, path)
 
 
+#: Levels that ids are sorted into, as a power of two, and rows that a part of the clustered fact holds at scale.
+CLUSTER_BITS, CLUSTER_ROWS = 6, 2_000_000
+LEAST_PARTS = 96
+
+
+def _level(column: str, limits: list[int]) -> F.Column:
+    """How many of the sorted ``limits`` lie below a value, found by halving."""
+
+    def between(low: int, high: int) -> F.Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(column) <= limits[middle], between(low, middle)).otherwise(between(middle + 1, high))
+
+    return between(0, len(limits))
+
+
+def write_clustered(fact: DataFrame, store: TableStore, name: str = "fact_ratings_clustered") -> DataFrame:
+    """Write fact rows so that those of one user, or of one movie, lie in few parts; one row per part.
+
+    Users and movies are each cut into levels with about equally many rows. The bits of both levels take turns in the
+    number by which rows are sorted into parts, so that a part covers a small range of either id, which its
+    Parquet statistics tell to readers.
+    """
+    shares = [k / 2**CLUSTER_BITS for k in range(1, 2**CLUSTER_BITS)]
+    users, movies, rows = fact.agg(
+        F.percentile_approx("user_id", shares, 10_000),
+        F.percentile_approx("movie_id", shares, 10_000),
+        F.count(F.lit(1)),
+    ).first()
+    place = F.lit(0)
+    for offset, column, limits in ((0, "user_id", users), (1, "movie_id", movies)):
+        level = _level(column, sorted(set(limits or [])))
+        for bit in range(CLUSTER_BITS):
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(level, bit).bitwiseAND(F.lit(1)), 2 * bit + offset))
+    parts = max(LEAST_PARTS, rows // CLUSTER_ROWS)
+    sorted_fact = fact.withColumn("_place", place).repartitionByRange(parts, "_place").drop("_place")
+    stored = store.replace(name, sorted_fact)
+    spans = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(f(c).alias(f"{n}_{c}") for c in ("user_id", "movie_id") for n, f in (("min", F.min), ("max", F.max))),
+    )
+    return spans.select(
+        F.row_number().over(Window.orderBy("file")).alias("part"),
+        *("rows", "min_user_id", "max_user_id", "min_movie_id", "max_movie_id"),
+    )
+
+
+def fact_ratings_clustered_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the fact for lookups by user or by movie; the id ranges of its parts."""
+    return write_clustered(Star(spark, raw_dir).fact, TableStore.for_input(spark, raw_dir))
+
+
 def publish_views(dim: DataFrame, fact: DataFrame, raw_beliefs: DataFrame) -> dict[str, DataFrame]:
     """Register the seven views over the given star tables; return them by name."""
     spark = fact.sparkSession

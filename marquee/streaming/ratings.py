@@ -207,6 +207,38 @@ def streaming_user_sessions(
     return append_to_files(sessions, where)
 
 
+def streaming_recommendation_outcomes(
+    spark: SparkSession, folder: str, lateness: str = "120 days", answer_within: str = "30 days"
+) -> DataFrame:
+    """Each recommendation with every rating it led to in time, or alone once none can come any more.
+
+    Two streams are joined. A rating is written with its recommendation as soon as both have arrived; an unanswered
+    recommendation once the watermark passes the last moment for an answer. The watermark follows
+    the newest row of all three tables, and rows older than it when they arrive may be left out.
+    """
+    session.configure(spark)
+    where = StreamLocations(spark, folder, "recommendation_outcomes")
+    shown = (
+        S.recommendation_history_typed(raw_stream(spark, folder, "raw_user_recommendation_history"))
+        .dropna(subset=["user_id", "movie_id", "shown_at"])
+        .withWatermark("shown_at", lateness)
+    )
+    rated = fact_stream(spark, folder).withWatermark("rating_ts", lateness)
+    rated = rated.withColumnsRenamed({"user_id": "rater", "movie_id": "rated_movie"})
+    in_time = F.expr(f"rating_ts BETWEEN shown_at AND shown_at + INTERVAL {answer_within}")
+    answers = (F.col("user_id") == F.col("rater")) & (F.col("movie_id") == F.col("rated_movie")) & in_time
+    outcomes = shown.join(rated, answers, "left").select(
+        "user_id", "movie_id", "shown_at", "predicted_rating", "rating_ts", "rating", "src"
+    )
+    policy = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(policy)
+    spark.conf.set(policy, "max")
+    try:
+        return append_to_files(outcomes, where)
+    finally:
+        spark.conf.set(policy, before)
+
+
 # Reference SQL (DuckDB): the running counts once all input has streamed in.
 
 MOVIE_COUNTS_SQL = R.with_tables(

@@ -171,8 +171,13 @@ def test_landing_lands_present_files_and_keeps_values(spark):
     titles = sorted(r.title for r in landed.movies.collect())
     assert titles == [" Alpha, The (2010) ", "Café (1999)", 'Delta "Cut" (2001)']
     assert landed.additional_ratings.count() == 1
+    before = {p: p.stat().st_mtime_ns for p in Path(bronze).rglob("*")}
+    again = {r.source_name: r for r in landing.land(spark, str(src), bronze).collect()}
+    assert again == report and before == {p: p.stat().st_mtime_ns for p in Path(bronze).rglob("*")}
+    write_csv(src / "user_additional_rating.csv", "userId,movieId,rating,tstamp\n1,1,4.0,1680000000\n2,1,4.0,1680000000\n")
     again = {r.source_name: r.rows for r in landing.land(spark, str(src), bronze).collect()}
-    assert again["movies.csv"] == 3
+    assert again["movies.csv"] == 3 and again["user_additional_rating.csv"] == 2
+    assert RawTables(spark, bronze, fmt="csv").additional_ratings.count() == 2
     assert sorted(r.title for r in RawTables(spark, bronze, fmt="csv").movies.collect()) == titles
 
 
