@@ -9,6 +9,7 @@ added up in the tasks, then between them. Texts are never compared with each oth
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,7 +43,9 @@ class Trie:
 
     STEPS = 3
     #: States with this many next ones get 256 places of their own.
-    WIDE = 12
+    WIDE = 48
+    #: So do those that found no room at this many random places.
+    TRIES = 200
     #: Words that walk the trie at the same time.
     TOGETHER = 1 << 18
 
@@ -67,25 +70,31 @@ class Trie:
         wide = sizes >= self.WIDE
         bases = np.where(wide, self.check.size + 256 * (np.cumsum(wide) - 1), -1)
         self._grow(256 * int(wide.sum()))
-        owner = np.repeat(np.arange(states.size), sizes)
-        own = wide[owner]
-        self._take(bases[owner[own]] + symbols[own], parents[own])
-        left = np.flatnonzero(~wide)
-        # Three quarters of the places stay free, so that few rounds are needed.
-        self._grow(max(256, 4 * (int(np.count_nonzero(self.check >= 0)) + int(sizes[left].sum())) - self.check.size))
-        while left.size:
-            bases[left] = self._random.integers(0, self.check.size - 255, left.size)
-            rows = np.repeat(first[left] - np.cumsum(sizes[left]) + sizes[left], sizes[left]) + np.arange(sizes[left].sum())
-            places = bases[owner[rows]] + symbols[rows]
-            lost = self.check[places] >= 0
-            kept = np.zeros(rows.size, bool)
-            kept[np.unique(places, return_index=True)[1]] = True
-            failed = np.unique(owner[rows[lost | ~kept]])
-            good = ~np.isin(owner[rows], failed)
-            self._take(places[good], parents[rows[good]])
-            if failed.size == left.size:
-                self._grow(self.check.size // 2)
-            left = failed
+        rows = np.flatnonzero(np.repeat(wide, sizes))
+        self._take(np.repeat(bases, sizes)[rows] + symbols[rows], parents[rows])
+        # About half of the places stay free. Those with many next states go first, while there is room.
+        self._grow(max(256, 2 * (int(np.count_nonzero(self.check >= 0)) + int(sizes[~wide].sum())) - self.check.size))
+        for most, least in itertools.pairwise([self.WIDE, 20, 10, 6, 4, 3, 2, 1]):
+            left = np.flatnonzero((sizes < most) & (sizes >= least))
+            for tried in itertools.count():
+                if not left.size:
+                    break
+                if tried < self.TRIES:
+                    bases[left] = self._random.integers(0, self.check.size - 255, left.size)
+                else:
+                    bases[left] = self.check.size + 256 * np.arange(left.size)
+                    self._grow(256 * left.size)
+                count = sizes[left]
+                of = np.repeat(np.arange(left.size), count)
+                rows = first[left][of] + np.arange(of.size) - np.repeat(np.cumsum(count) - count, count)
+                places = bases[left][of] + symbols[rows]
+                lost = self.check[places] >= 0
+                kept = np.zeros(of.size, bool)
+                kept[np.unique(places, return_index=True)[1]] = True
+                good = np.ones(left.size, bool)
+                good[of[lost | ~kept]] = False
+                self._take(places[good[of]], parents[rows[good[of]]])
+                left = left[~good]
         self.base[states] = bases
 
     def _grow(self, places: int) -> None:
