@@ -29,3 +29,14 @@ def local_table(spark, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(
         pa.Table.from_arrays([pa.array(c, k.type) for c, k in zip(columns, kinds, strict=True)], schema=kinds)
     )
+
+
+def renamed(df: DataFrame, replaced: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` without the columns ``replaced``, its others under names that no operator uses, and these by the old ones."""
+    names = {c: f"column {i}" for i, c in enumerate(df.columns) if c not in replaced}
+    return df.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())), names
+
+
+def named_back(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``df`` with the columns of ``names`` under their old names again."""
+    return df.withColumnsRenamed({n: c for c, n in names.items()})

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.frames import named_back, renamed
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACES = " \t\n\u000b\f\r"
 
@@ -94,20 +96,23 @@ def drop_shared_lines(
     even with no line left. ``n_lines`` (before) and ``n_dropped`` are added, in
     place of columns with those names.
     """
+    docs, names = renamed(docs, ("n_lines", "n_dropped"))
+    doc_id, text = names[doc_id], names[text]
     bitmaps = keep_bitmaps(docs, doc_id, text, min_documents, min_chars, keep_first)
     bitmaps = bitmaps.withColumnRenamed("_text_hash", "_bitmap_hash")
     same = F.col(f"`{doc_id}`").eqNullSafe(F.col("_doc")) & (F.xxhash64(_text(text)) == F.col("_bitmap_hash"))
-    lines = docs.drop("n_lines", "n_dropped").join(bitmaps, same, "left").withColumn(
+    lines = docs.join(bitmaps, same, "left").withColumn(
         "_lines", F.split(_text(text), "\n", -1)
     )
     kept = F.expr(
         "filter(_lines, (x, i) -> _keep is null or i div 64 >= size(_keep)"
         " or (shiftright(_keep[cast(i div 64 as int)], i % 64) & 1) = 1)"
     )
-    return (
+    cut = (
         lines.withColumn("_kept", kept)
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", (F.size("_lines") - F.size("_kept")).cast("long"))
         .withColumn(text, F.array_join("_kept", "\n"))
         .drop("_doc", "_bitmap_hash", "_keep", "_lines", "_kept")
     )
+    return named_back(cut, names)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import local_table
+from marquee.llm.frames import local_table, named_back, renamed
 
 HASH_BITS = 63
 BUCKET_BITS = 12
@@ -124,16 +124,17 @@ def with_copies(
     A null source is a source. Columns with the added names are replaced.
     """
     number = F.shiftrightunsigned(F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")), 1)
-    docs = docs.drop("copies", "source_size", "target")
     sized = docs.select(
         F.col(f"`{source}`").cast("string").alias("source"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         number.alias("hash"),
     ).checkpoint()
     rates = mixture(sized, **rules).withColumnRenamed("source", "_source")
-    copies = F.col("passes") + (number < F.col("below")).cast("int")
-    return (
-        docs.join(rates, F.col(f"`{source}`").cast("string").eqNullSafe(F.col("_source")))
-        .withColumn("copies", copies)
+    docs, names = renamed(docs.drop("copies", "source_size", "target"))
+    number = F.shiftrightunsigned(F.xxhash64(F.col(names[doc_id]), F.col(names[text])), 1)
+    mixed = (
+        docs.join(rates, F.col(names[source]).cast("string").eqNullSafe(F.col("_source")))
+        .withColumn("copies", F.col("passes") + (number < F.col("below")).cast("int"))
         .drop("_source", "passes", "below")
     )
+    return named_back(mixed, names)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.frames import named_back, renamed
 from marquee.llm.words import mix, shingle_sets, with_text_columns
 from marquee.operators.components import connected_components
 from marquee.operators.joins import bounded_broadcast
@@ -340,12 +341,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Of rows equal in id and text, one stays.
     """
+    docs, names = renamed(docs)
+    doc_id, text = names[doc_id], names[text]
     staying = (
         duplicate_groups(docs, doc_id, text, words)
         .where("stays")
-        .select(F.col(doc_id).alias("_id"), F.col("text_hash").alias("_text_hash"))
+        .select(F.col(f"`{doc_id}`").alias("_id"), F.col("text_hash").alias("_text_hash"))
         .distinct()
     )
     named = docs.withColumn("_hash", F.xxhash64(F.col(f"`{text}`")))
     same = F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash"))
-    return named.join(staying, same, "left_semi").dropDuplicates([doc_id, "_hash"]).drop("_hash")
+    return named_back(named.join(staying, same, "left_semi").dropDuplicates([doc_id, "_hash"]).drop("_hash"), names)

@@ -30,8 +30,10 @@ PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\x0d\t", b"ab
 NO_LANGUAGE = "und"
 #: Phrases that a trie holds at most, about 100 MB. Where more are frequent, the last trie that fits prunes less.
 TRIE_PHRASES = 2_000_000
+#: Frequent phrases that are joined by broadcast at most, about 20 MB.
+BROADCAST_PHRASES = 200_000
 #: Text whose phrases are counted before they leave the task.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 2 << 20
 
 
 class Trie:
@@ -267,7 +269,7 @@ def collocations(
         .where(F.coalesce(100 * F.col("covered") < contained_percent * F.col("n"), F.lit(True)))
         .select("lang", "phrase", F.col("n").alias("a"))
     )
-    counts = bounded_broadcast(frequent)
+    counts = bounded_broadcast(frequent, BROADCAST_PHRASES)
     left = counts.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l"))
     right = counts.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r"))
     wide = {c: F.col(c).cast("decimal(13,0)") for c in "alr"}

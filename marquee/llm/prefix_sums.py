@@ -24,7 +24,7 @@ def with_prefix_sums(df: DataFrame, order: list[str], size: str) -> DataFrame:
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranges.groupBy("_range")
-        .agg(F.sum(size).alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(F.col(f"`{size}`")).alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
         .select(
             "_range",
             F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_start"),
@@ -34,7 +34,7 @@ def with_prefix_sums(df: DataFrame, order: list[str], size: str) -> DataFrame:
     )
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranges.withColumn("_before", F.coalesce(F.sum(size).over(inside), F.lit(0)))
+        ranges.withColumn("_before", F.coalesce(F.sum(F.col(f"`{size}`")).over(inside), F.lit(0)))
         .withColumn("_index", F.count(F.lit(1)).over(inside))
         .join(starts, "_range")
         .withColumn("_before", F.col("_before") + F.col("_start"))

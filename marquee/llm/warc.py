@@ -214,10 +214,12 @@ def read_digests(index: DataFrame, folder: str) -> DataFrame:
         .groupBy(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("_digest"))
         .agg(F.first("payload_bytes").alias("_bytes"))
     )
-    return records.join(responses, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    # Only revisits need the join. A response refers to nothing, and rows without a key would all meet in one task.
+    revisits = (
+        records.where("refers_to is not null")
+        .join(responses, "refers_to", "left")
+        .withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes"))
+        .withColumn("payload_digest", F.coalesce("payload_digest", "_digest"))
     )
+    found = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return records.where("refers_to is null").select(*found).unionByName(revisits.select(*found))

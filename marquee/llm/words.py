@@ -137,12 +137,15 @@ def with_text_columns(
     column's values by name.
     """
     kinds = T._parse_datatype_string(added)
-    rows = df.select(*(F.col(f"`{c}`") for c in carry), F.col(f"`{text}`").cast("string").alias("_measured"))
-    schema = T.StructType([*rows.schema.fields[:-1], *kinds.fields])
+    # Other names inside, which neither clash nor need quotes.
+    carried = [F.col(f"`{c}`").alias(f"column {i}") for i, c in enumerate(carry)]
+    rows = df.select(*carried, F.col(f"`{text}`").cast("string").alias("measured"))
+    fields = [T.StructField(c, f.dataType, f.nullable) for c, f in zip(carry, rows.schema, strict=False)]
+    schema = T.StructType([*fields, *kinds.fields])
     arrow = to_arrow_schema(kinds)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "_measured"):
+        for block in text_blocks(batches, "measured"):
             made = measure(block.column(block.num_columns - 1).to_pylist())
             columns = [*block.columns[:-1], *(pa.array(made[f.name], f.type) for f in arrow)]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
