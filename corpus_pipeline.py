@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import WORD_PATTERN, word_count
+from marquee.llm.frames import WORD_PATTERN, named_back, renamed, word_count
 from marquee.llm.lines import drop_shared_lines
 from marquee.llm.mixing import with_copies
 from marquee.llm.near_duplicates import drop_near_duplicates
@@ -22,7 +22,8 @@ from marquee.session import written_copy
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of 20 words or more that don't repeat themselves much."""
-    return with_quality(docs).where("kept").select(*docs.columns)
+    docs, names = renamed(docs)
+    return named_back(with_quality(docs, names["text"]).where("kept").select(*docs.columns), names)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,11 +31,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     ``n_chars`` follows the text. Documents that lose all their words are left out.
     """
-    cut = drop_shared_lines(docs, keep_first=True)
+    docs, names = renamed(docs)
+    text = names["text"]
+    cut = drop_shared_lines(docs, names["doc_id"], text, keep_first=True)
     # A dropped line had words, so only documents without one can have been wordless before.
-    cut = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD_PATTERN))
-    chars = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", chars).select(*docs.columns)
+    cut = cut.where((F.col("n_dropped") == 0) | F.col(text).rlike(WORD_PATTERN))
+    chars = F.when(F.col("n_dropped") > 0, F.length(text).cast("long")).otherwise(F.col(names["n_chars"]))
+    return named_back(cut.withColumn(names["n_chars"], chars).select(*docs.columns), names)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +47,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them, up to three times."""
-    mixed = with_copies(docs, word_count(F.col("text"))).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    docs, names = renamed(docs)
+    text = names["text"]
+    mixed = with_copies(docs, word_count(F.col(text)), names["doc_id"], text, names["source"]).where("copies > 0")
+    mixed = mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return named_back(mixed.select(*docs.columns), names)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
