@@ -165,6 +165,46 @@ def time_to_rating(recommendations: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_uplift(recommendations: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month and movie recommended in it: who rates the movie next month, of users shown it and of other active users.
+
+    Users count who were shown any recommendation that month and had not rated the movie by its end. Months followed
+    by one without ratings are left out. The others are never listed: their number is that of all active users
+    less those shown the movie and those who had rated it, each counted by itself.
+    """
+    month, first, after = F.col("month"), F.col("first_month"), F.add_months("month", 1)
+    shown = (
+        recommendations.dropna(subset=["user_id", "movie_id", "shown_at"])
+        .select("user_id", "movie_id", F.trunc("shown_at", "month").alias("month"))
+        .distinct()
+    )
+    rated = fact.groupBy("user_id", "movie_id").agg(F.trunc(F.min("rating_ts"), "month").alias("first_month"))
+    followed = fact.select(F.add_months(F.trunc("rating_ts", "month"), -1).alias("month")).distinct()
+    active = shown.select("user_id", "month").distinct()
+    months = active.groupBy("month").agg(F.count(F.lit(1)).alias("active")).join(followed, "month")
+    told = shown.join(rated, ["user_id", "movie_id"], "left").groupBy("month", "movie_id").agg(
+        F.count_if(first.isNull() | (first > month)).alias("shown"), F.count_if(first == after).alias("shown_raters")
+    )
+    by_user = active.groupBy("user_id").agg(F.collect_list("month").alias("months"))
+    # Months before the user's first rating of the movie don't matter, but for the one just before.
+    raters = (
+        rated.join(by_user, "user_id")
+        .select("movie_id", "first_month", F.explode("months").alias("month"))
+        .where(first <= after)
+        .groupBy("month", "movie_id")
+        .agg(F.count_if(first <= month).alias("earlier"), F.count_if(first == after).alias("raters"))
+    )
+    none = F.lit(0)
+    others = F.col("active") - F.coalesce("earlier", none) - F.col("shown")
+    other_raters = F.coalesce("raters", none) - F.col("shown_raters")
+    return (
+        told.join(months, "month")
+        .join(raters, ["month", "movie_id"], "left")
+        .select("month", "movie_id", "shown", "shown_raters", others.alias("others"), other_raters.alias("other_raters"))
+        .withColumn("uplift", F.try_divide("shown_raters", "shown") - F.try_divide("other_raters", "others"))
+    )
+
+
 RECOMMENDATION_VS_OUTCOME_SQL = R.with_tables(
     """
 SELECT user_id, movie_id, rating, rating_ts, src, shown_at, predicted_rating, abs_error FROM (
@@ -201,6 +241,36 @@ WINDOW later AS (ORDER BY day DESC)
     recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
 )
 
+RECOMMENDATION_UPLIFT_SQL = R.with_tables(
+    """
+SELECT month, movie_id,
+       count(*) FILTER (WHERE told) AS shown, count(*) FILTER (WHERE told AND rates) AS shown_raters,
+       count(*) FILTER (WHERE NOT told) AS others, count(*) FILTER (WHERE NOT told AND rates) AS other_raters,
+       shown_raters / nullif(shown, 0) - other_raters / nullif(others, 0) AS uplift
+FROM (SELECT m.month, m.movie_id, t.user_id IS NOT NULL AS told,
+             coalesce(r.first_month <= m.month, false) AS earlier,
+             coalesce(r.first_month = m.month + INTERVAL 1 MONTH, false) AS rates
+      FROM (SELECT DISTINCT month, movie_id FROM shown
+            WHERE month + INTERVAL 1 MONTH IN (SELECT date_trunc('month', rating_ts) FROM fact)) m
+      JOIN (SELECT DISTINCT month, user_id FROM shown) u ON u.month = m.month
+      LEFT JOIN shown t ON t.month = m.month AND t.movie_id = m.movie_id AND t.user_id = u.user_id
+      LEFT JOIN rated r ON r.movie_id = m.movie_id AND r.user_id = u.user_id)
+WHERE NOT earlier GROUP BY month, movie_id
+UNION ALL
+SELECT month, movie_id, 0, 0, 0, 0, NULL FROM (
+  SELECT m.month, m.movie_id FROM (SELECT DISTINCT month, movie_id FROM shown
+         WHERE month + INTERVAL 1 MONTH IN (SELECT date_trunc('month', rating_ts) FROM fact)) m
+  JOIN (SELECT DISTINCT month, user_id FROM shown) u ON u.month = m.month
+  LEFT JOIN rated r ON r.movie_id = m.movie_id AND r.user_id = u.user_id
+  GROUP BY ALL HAVING bool_and(coalesce(r.first_month <= m.month, false)))
+""",
+    fact=S.FACT_RATINGS_SQL,
+    recs=S.RECOMMENDATION_HISTORY_TYPED_SQL,
+    shown="""SELECT DISTINCT user_id, movie_id, date_trunc('month', shown_at)::DATE AS month FROM recs
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND shown_at IS NOT NULL""",
+    rated="SELECT user_id, movie_id, date_trunc('month', min(rating_ts))::DATE AS first_month FROM fact GROUP BY ALL",
+)
+
 RECOMMENDATION_HIT_RATE_SQL = R.with_tables(
     """
 SELECT s.user_id, count(*) AS recommended,

@@ -12,7 +12,9 @@ from marquee.operators import beliefs as B
 from marquee.operators import current as CU
 from marquee.operators import distributions as D
 from marquee.operators import genres as G
+from marquee.operators import graphs as GR
 from marquee.operators import history as H
+from marquee.operators import orders as OR
 from marquee.operators import quality as Q
 from marquee.operators import recommendations as R
 from marquee.operators import shifts as SH
@@ -282,6 +284,11 @@ def recommended_vs_rated_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.recommended_vs_rated_movies(star.fact, star.recommendations)
 
 
+def recommendation_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return R.recommendation_uplift(star.recommendations, star.fact)
+
+
 # Item-to-item
 
 
@@ -294,6 +301,14 @@ def movie_similarity_cosine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return SIM.movie_similarity_cosine(current)
 
 
+def next_movie_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return GR.next_movie_rank(latest_rating_per_user_movie(spark, raw_dir))
+
+
+def movie_communities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return GR.movie_communities(movie_pair_corating(spark, raw_dir))
+
+
 # Histories of users and movies
 
 
@@ -307,6 +322,11 @@ def user_movie_journey(spark: SparkSession, raw_dir: str) -> DataFrame:
     return H.user_movie_journey(star.recommendations, star.beliefs, star.fact)
 
 
+def rating_order_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    star = Star(spark, raw_dir)
+    return OR.rating_order_patterns(star.fact, star.dim)
+
+
 # Changes, spelling and the time that ratings take
 
 

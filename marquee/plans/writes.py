@@ -15,6 +15,7 @@ from marquee.functions import columns as C
 from marquee.functions import reference_columns as R
 from marquee.operators import merging as MG
 from marquee.operators import quality as Q
+from marquee.operators import repairs as RP
 from marquee.operators import star as S
 from marquee.operators import views as V
 from marquee.plans.star import Star
@@ -61,6 +62,18 @@ def fact_rejects_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store.replace("fact_rejects", rejects)
 
 
+def repair_rejected_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the rejected ratings that can be read after all, and return them; those still rejected are stored apart.
+
+    Both tables are replaced as a whole, so another run recovers no row twice.
+    """
+    raw = Star(spark, raw_dir).raw
+    store = TableStore.for_input(spark, raw_dir)
+    reread = RP.reread_ratings(S.fact_rejects(raw.primary_ratings, raw.additional_ratings))
+    store.replace("fact_rejects_remaining", reread.where(F.col("read").isNull()).drop("read"))
+    return store.replace("fact_ratings_repaired", reread.where(F.col("read").isNotNull()).select("read.*"))
+
+
 def merge_duplicate_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the fact and the movie dimension under one id per movie, and return the dimension.
 
