@@ -75,3 +75,20 @@ def test_profile_reports_the_columns_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "movieId string, title string")
     got = sorted(tuple(r) for r in Q.raw_table_profile({"raw_movies": empty}).collect())
     assert got == [("raw_movies", "movieId", 0, 0, 0, 0), ("raw_movies", "title", 0, 0, 0, 0)]
+
+
+def test_only_pairs_with_enough_shared_users_leave_a_pair_of_blocks(monkeypatch):
+    rows = pd.DataFrame(
+        [(u, m, float(1 + (u * m) % 5), m % 2) for u in range(40) for m in range(8) if (u * 7 + m) % 3],
+        columns=["user_id", "movie_id", "rating", "own"],
+    )
+    packed = pd.concat([SIM.packed_blocks(part) for _, part in rows.groupby(rows["user_id"] % 3)])
+    pairs = rows.merge(rows, on="user_id").query("movie_id_x < movie_id_y")
+    want = pairs.groupby(["movie_id_x", "movie_id_y"]).size()
+    want = want[want >= 15]
+    assert 0 < len(want) < 28
+    for dense in (1, 10**9):
+        monkeypatch.setattr(SIM, "DENSE_PAIRS", dense)
+        monkeypatch.setattr(SIM, "PAIRS_PER_SLICE", 50)
+        found = pd.concat([SIM.block_pair_sums(unit, 15) for _, unit in packed.groupby(["bi", "bj"])])
+        assert {(r.movie_a, r.movie_b): r.co_raters for r in found.itertuples()} == want.to_dict()
