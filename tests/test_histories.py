@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import history as H
 from marquee.operators import merging as MG
+from marquee.operators import orders
 from marquee.operators import outcomes as O
 from marquee.plans import catalog, views
 from marquee.plans.star import Star
@@ -125,3 +127,15 @@ def test_nothing_is_published_without_all_raw_tables(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         catalog.publish(spark, RawTables(spark, str(tmp_path)), TableStore(spark, str(tmp_path)), "unpublished_star")
     assert not spark.catalog.databaseExists("unpublished_star")
+
+
+def test_patterns_are_continued_as_counted_one_by_one():
+    rng = np.random.default_rng(3)
+    starts = rng.integers(0, 6, (400, 5))
+    starts[rng.random(starts.shape) < 0.2] = orders.NEVER
+    patterns = [(g,) for g in range(5)] + [(0, 1), (3, 1), (4, 2, 0)]
+    expected = [
+        [sum(all(orders.NEVER < row[a] < row[b] for a, b in zip(p, (*p[1:], g))) for row in starts) for g in range(5)]
+        for p in patterns
+    ]
+    assert orders.continuations(starts, patterns).tolist() == expected
