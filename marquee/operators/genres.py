@@ -8,6 +8,8 @@ exploded catalog is broadcast after a size check.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,30 +151,46 @@ def release_decade_performance(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+#: Parts that users are split into, since a task holds several sums for each of its ratings.
+USER_PARTS = 512
+
+
 def rating_cube(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Ratings, their mean and their users by genre, release decade and cohort, with all subtotals.
 
-    ``all_genres``, ``all_decades`` and ``all_src`` tell a total from the group of movies without a year. Each
-    user's ratings are added up before the totals are, so that only these sums are counted several times.
+    ``all_genres``, ``all_decades`` and ``all_src`` tell a total from the group of movies without a year. A user's
+    ratings meet in one task, which adds them up for every total; only one row per total leaves it, with its users counted.
     """
     catalog = dim.select(
         "movie_id",
         (F.floor(F.col("release_year") / 10) * 10).cast("long").alias("decade"),
         F.explode(C.genre_tokens("genres")).alias("genre"),
     )
+    by_user = fact.select("user_id", "movie_id", "rating", "src").repartition(USER_PARTS, "user_id")
+    cells = join_catalog(by_user, catalog, "inner")
+    cells = cells.groupBy("user_id", "genre", "decade", "src").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    parts = ("genre", "decade", "src")
+    totals = [
+        F.struct(
+            *(F.when(F.lit(not total), F.col(part)).alias(part) for part, total in zip(parts, totalled)),
+            *(F.lit(total).alias(name) for name, total in zip(("all_genres", "all_decades", "all_src"), totalled)),
+        )
+        for totalled in product((False, True), repeat=3)
+    ]
     users = (
-        join_catalog(fact, catalog, "inner")
-        .groupBy("genre", "decade", "src", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+        cells.select("user_id", "n", "stars", F.explode(F.array(*totals)).alias("total"))
+        .groupBy("user_id", "total")
+        .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    )
+    return (
+        users.groupBy("total")
+        .agg(
+            F.sum("n").alias("total_ratings"),
+            (F.sum("stars") / F.sum("n")).alias("avg_rating"),
+            F.count("user_id").alias("users"),
+        )
+        .select("total.*", "total_ratings", "avg_rating", "users")
     )
-    return users.cube("genre", "decade", "src").agg(
-        (F.grouping("genre") == 1).alias("all_genres"),
-        (F.grouping("decade") == 1).alias("all_decades"),
-        (F.grouping("src") == 1).alias("all_src"),
-        F.sum("n").alias("total_ratings"),
-        (F.sum("stars") / F.sum("n")).alias("avg_rating"),
-        F.count_distinct("user_id").alias("users"),
-    ).where("total_ratings is not null")
 
 
 def rating_age_at_release(fact: DataFrame, dim: DataFrame) -> DataFrame:

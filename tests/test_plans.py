@@ -88,3 +88,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert one == many
+
+
+def test_cube_multiplies_no_rows_before_a_shuffle(spark, sf0001):
+    plan = plan_text(A.rating_cube(spark, sf0001))
+    assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") == 1
