@@ -135,8 +135,8 @@ def user_sessions(fact: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
 
     Rows at equal times share a session. The fact is read once, into the parts
     of sessions that lie within one hour; these are written to the shared folder.
-    Parts then join up along each user's hours by their times alone, so no task
-    holds more than one user-hour of ratings, however active the user.
+    Parts then join up along each user's hours. Most are a session of their own
+    and are done; only the movies of longer sessions are counted anew.
     """
     in_hour = Window.partitionBy("user_id", "hour").orderBy("sec")
     starts = F.lag("sec").over(in_hour).isNull() | (F.col("sec") - F.lag("sec").over(in_hour) > gap_seconds)
@@ -162,13 +162,20 @@ def user_sessions(fact: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     parts = written_copy(parts, "session_parts")
     by_user = Window.partitionBy("user_id").orderBy("part")
     before = F.lag("last").over(by_user)
-    sessions = (
-        parts.select("user_id", "part", "last")
-        .withColumn("start", F.when(before.isNull() | (F.col("part") - before > gap_seconds), F.col("part")))
-        .select("user_id", "part", F.max("start").over(by_user).alias("session"))
+    joined = (
+        parts.withColumn("opens", before.isNull() | (F.col("part") - before > gap_seconds))
+        .withColumn("session", F.max(F.when(F.col("opens"), F.col("part"))).over(by_user))
+        .withColumn("alone", F.col("opens") & F.coalesce(F.lead("opens").over(by_user), F.lit(True)))
     )
-    return (
-        parts.join(sessions, ["user_id", "part"])
+    whole = joined.where("alone").select(
+        "user_id",
+        F.col("first_ts").alias("session_start"),
+        F.col("last_ts").alias("session_end"),
+        F.col("n").alias("ratings"),
+        F.size("movies").cast("long").alias("distinct_movies"),
+    )
+    longer = (
+        joined.where("not alone")
         .select("user_id", "session", "first_ts", "last_ts", "n", F.posexplode("movies").alias("pos", "movie_id"))
         .groupBy("user_id", "session")
         .agg(
@@ -177,8 +184,8 @@ def user_sessions(fact: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
             F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("ratings"),
             F.count_distinct("movie_id").alias("distinct_movies"),
         )
-        .select("user_id", "session_start", "session_end", "ratings", "distinct_movies")
     )
+    return whole.unionByName(longer.drop("session"))
 
 
 # Reference SQL (DuckDB) over the raw tables, stating what the functions above return.

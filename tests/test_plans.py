@@ -93,3 +93,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
 def test_cube_multiplies_no_rows_before_a_shuffle(spark, sf0001):
     plan = plan_text(A.rating_cube(spark, sf0001))
     assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_sessions_join_up_without_a_join(spark, sf0001):
+    assert "Join" not in plan_text(A.user_sessions(spark, sf0001))
