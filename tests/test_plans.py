@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from marquee import session
 from marquee.plans import analyses as A
 from marquee.plans import views as V
 
@@ -90,6 +91,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     assert one == many
 
 
+def test_grouping_nearly_unique_rows_takes_little_memory_a_task(spark):
+    session.configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    fresh = session.configure(spark.newSession())
+    assert int(fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 512
+
+
 def test_cube_multiplies_no_rows_before_a_shuffle(spark, sf0001):
     plan = plan_text(A.rating_cube(spark, sf0001))
     assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") == 1
