@@ -98,6 +98,10 @@ def test_grouping_nearly_unique_rows_takes_little_memory_a_task(spark):
     assert int(fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 512
 
 
+def test_scan_tasks_read_few_ratings(spark):
+    assert session.configure(spark.newSession()).conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
 def test_cube_multiplies_no_rows_before_a_shuffle(spark, sf0001):
     plan = plan_text(A.rating_cube(spark, sf0001))
     assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") == 1
