@@ -12,7 +12,9 @@ idempotently), so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import session
@@ -22,7 +24,7 @@ from marquee.operators import views as V
 from marquee.operators.incremental import CURRENT_STATE_SCHEMA, merge_current_ratings
 from marquee.plans.incremental import MergedState
 from marquee.sources.raw import raw_schema
-from marquee.sources.tables import TableStore, input_key
+from marquee.sources.tables import DATA, VERSION_PREFIX, TableStore, committed_paths, ensure_listable, input_key
 
 # Late rows can arrive up to this long after newer ones; windows close after it.
 DEFAULT_LATENESS = "1 day"
@@ -77,6 +79,39 @@ def append_to_files(df: DataFrame, where: StreamLocations) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(where.output)
 
 
+def settle_in_batches(
+    stream: DataFrame, where: StreamLocations, schema: str, settle: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a stream whose rows wait in a stored table, not in memory, until they are settled; return the settled rows.
+
+    ``settle`` gets the rows of a micro-batch and those kept from the one before. It returns rows of ``schema``
+    with a column ``settled``: true for results, false for rows to keep. A micro-batch that is
+    replayed starts from the same kept rows and replaces what it wrote before.
+    """
+    spark, tables = where.tables.spark, where.tables
+    stored = f"{schema}, settled boolean"
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        arrived = tables.replace(f"arrived/{epoch_id:012d}", batch)
+        before = tables.current_path(f"settled/{epoch_id - 1:012d}") if epoch_id else None
+        kept = tables.read_version(before) if before else spark.createDataFrame([], stored)
+        tables.replace_version(f"settled/{epoch_id:012d}", settle(arrived, kept.where("NOT settled").drop("settled")))
+
+    run_to_end(stream.writeStream.option("checkpointLocation", where.checkpoint).foreachBatch(merge))
+    ensure_listable(spark, tables.location("settled/none"))
+    versions = committed_paths(spark, f"{tables.location('settled')}/*/{VERSION_PREFIX}*")
+    newest = {version.rsplit("/", 1)[0]: f"{version}/{DATA}" for version in versions}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(stored).parquet(*newest.values()).where("settled").drop("settled")
+
+
+def watermark(rows: DataFrame, time: Column, lateness: str) -> Column:
+    """The newest ``time`` of ``rows`` less ``lateness``; NULL without rows."""
+    newest = rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"INTERVAL {lateness}")
+
+
 def streaming_fact_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Type each arriving rating row like the batch fact and append it to the fact files."""
     session.configure(spark)
@@ -218,25 +253,36 @@ def streaming_recommendation_outcomes(
     """
     session.configure(spark)
     where = StreamLocations(spark, folder, "recommendation_outcomes")
-    shown = (
-        S.recommendation_history_typed(raw_stream(spark, folder, "raw_user_recommendation_history"))
-        .dropna(subset=["user_id", "movie_id", "shown_at"])
-        .withWatermark("shown_at", lateness)
-    )
-    rated = fact_stream(spark, folder).withWatermark("rating_ts", lateness)
-    rated = rated.withColumnsRenamed({"user_id": "rater", "movie_id": "rated_movie"})
-    in_time = F.expr(f"rating_ts BETWEEN shown_at AND shown_at + INTERVAL {answer_within}")
-    answers = (F.col("user_id") == F.col("rater")) & (F.col("movie_id") == F.col("rated_movie")) & in_time
-    outcomes = shown.join(rated, answers, "left").select(
-        "user_id", "movie_id", "shown_at", "predicted_rating", "rating_ts", "rating", "src"
+    shown = S.recommendation_history_typed(raw_stream(spark, folder, "raw_user_recommendation_history"))
+    shown = shown.dropna(subset=["user_id", "movie_id", "shown_at"])
+    columns = ["user_id", "movie_id", "shown_at", "predicted_rating", "rating_ts", "rating", "src"]
+    both = shown.unionByName(fact_stream(spark, folder), allowMissingColumns=True).select(*columns)
+    at = F.coalesce("shown_at", "rating_ts")
+    wait = F.expr(f"INTERVAL {answer_within}")
+
+    def settle(arrived: DataFrame, kept: DataFrame) -> DataFrame:
+        late = F.coalesce(at <= watermark(kept, at, lateness), F.lit(False))
+        passed = watermark(arrived.unionByName(kept), at, lateness)
+        rows = arrived.where(~late).withColumn("new", F.lit(True)).unionByName(kept.withColumn("new", F.lit(False)))
+        recommended = rows.where("shown_at IS NOT NULL").drop("rating_ts", "rating", "src")
+        rated = rows.where("rating_ts IS NOT NULL").select(
+            F.col("user_id").alias("rater"), F.col("movie_id").alias("rated_movie"), "rating_ts", "rating", "src",
+            F.col("new").alias("new_rating"),
+        )
+        answers = (F.col("user_id") == F.col("rater")) & (F.col("movie_id") == F.col("rated_movie"))
+        answers &= F.col("rating_ts").between(F.col("shown_at"), F.col("shown_at") + wait)
+        # Pairs of two kept rows were written before.
+        due = F.when(F.col("rating_ts").isNull(), F.col("shown_at") + wait < passed).otherwise(F.col("new") | F.col("new_rating"))
+        outcomes = recommended.join(rated, answers, "left").where(due).select(*columns, F.lit(True).alias("settled"))
+        # Ratings stay as long as the recommendations they can answer.
+        waiting = rows.where(at + wait >= passed).select(*columns, F.lit(False).alias("settled"))
+        return outcomes.unionByName(waiting)
+
+    schema = (
+        "user_id bigint, movie_id bigint, shown_at timestamp, predicted_rating double, "
+        "rating_ts timestamp, rating double, src string"
     )
-    policy = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = spark.conf.get(policy)
-    spark.conf.set(policy, "max")
-    try:
-        return append_to_files(outcomes, where)
-    finally:
-        spark.conf.set(policy, before)
+    return settle_in_batches(both, where, schema, settle)
 
 
 # Reference SQL (DuckDB): the running counts once all input has streamed in.
