@@ -30,7 +30,7 @@ from marquee.sources.tables import DATA, VERSION_PREFIX, TableStore, committed_p
 DEFAULT_LATENESS = "1 day"
 # Whole-second times: a gap window of 30 minutes and one second puts rows
 # exactly 30 minutes apart in one session, and rows further apart in two.
-SESSION_GAP = "1801 seconds"
+SESSION_GAP_SECONDS = 1801
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -228,18 +228,33 @@ def streaming_user_sessions(
     """
     session.configure(spark)
     where = StreamLocations(spark, folder, "user_sessions")
-    sessions = (
-        fact_stream(spark, folder)
-        .withWatermark("rating_ts", lateness)
-        .groupBy("user_id", F.session_window("rating_ts", SESSION_GAP).alias("s"))
-        .agg(
-            F.min("rating_ts").alias("session_start"),
-            F.max("rating_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("ratings"),
+    gap = F.make_interval(secs=F.lit(SESSION_GAP_SECONDS))
+
+    def settle(arrived: DataFrame, kept: DataFrame) -> DataFrame:
+        late = F.col("rating_ts") + gap <= watermark(kept, F.col("session_end"), lateness)
+        single = arrived.where(~F.coalesce(late, F.lit(False))).select(
+            "user_id",
+            F.col("rating_ts").alias("session_start"),
+            F.col("rating_ts").alias("session_end"),
+            F.lit(1).cast("long").alias("ratings"),
         )
-        .select("user_id", "session_start", "session_end", "ratings")
-    )
-    return append_to_files(sessions, where)
+        length = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+        window = F.session_window("session_start", F.make_interval(secs=length + SESSION_GAP_SECONDS))
+        newest = arrived.select(F.col("rating_ts").alias("at")).unionByName(kept.select(F.col("session_end").alias("at")))
+        closed = F.col("session_end") + gap <= watermark(newest, F.col("at"), lateness)
+        return (
+            single.unionByName(kept)
+            .groupBy("user_id", window.alias("s"))
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("ratings").alias("ratings"),
+            )
+            .select("user_id", "session_start", "session_end", "ratings", closed.alias("settled"))
+        )
+
+    schema = "user_id bigint, session_start timestamp, session_end timestamp, ratings bigint"
+    return settle_in_batches(fact_stream(spark, folder).select("user_id", "rating_ts"), where, schema, settle)
 
 
 def streaming_recommendation_outcomes(

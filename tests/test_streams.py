@@ -50,3 +50,17 @@ def test_recommendations_wait_for_ratings_outside_memory(spark, arrive):
     expected = [(1, DAY), (1, 2 * DAY), (2, 3 * DAY), (3, None)]
     assert found() == expected and found() == expected
     assert holds_no_state(spark, folder, "recommendation_outcomes")
+
+
+def test_sessions_wait_for_later_ratings_outside_memory(spark, arrive):
+    folder = arrive("raw_user_rating_history", rating(1, 1, 0), rating(1, 2, 1800), rating(2, 1, 0))
+    assert streams.streaming_user_sessions(spark, folder).count() == 0
+    arrive("raw_user_rating_history", rating(1, 3, 3600), rating(1, 4, 5402), rating(9, 9, 3 * DAY))
+    expected = [(1, 0, 3600, 3), (1, 5402, 5402, 1), (2, 0, 0, 1)]
+    for _ in range(2):
+        rows = streams.streaming_user_sessions(spark, folder)
+        assert expected == sorted(
+            (r.user_id, *(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) - START for t in (r.a, r.b)), r.ratings)
+            for r in rows.selectExpr("user_id", "session_start a", "session_end b", "ratings").collect()
+        )
+    assert holds_no_state(spark, folder, "user_sessions")
