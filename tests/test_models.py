@@ -92,3 +92,27 @@ def test_only_pairs_with_enough_shared_users_leave_a_pair_of_blocks(monkeypatch)
         monkeypatch.setattr(SIM, "PAIRS_PER_SLICE", 50)
         found = pd.concat([SIM.block_pair_sums(unit, 15) for _, unit in packed.groupby(["bi", "bj"])])
         assert {(r.movie_a, r.movie_b): r.co_raters for r in found.itertuples()} == want.to_dict()
+
+
+def test_packed_ratings_take_few_bytes_and_stay_exact():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"user_id": np.repeat(np.arange(500), 20), "movie_id": rng.integers(0, 10**6, 10_000), "own": 0})
+    for ratings in (rng.integers(1, 11, 10_000) / 2, rng.random(10_000)):
+        packed = SIM.packed_blocks(rows.assign(rating=ratings)).iloc[0]
+        assert np.array_equal(SIM._unpack(packed.ratings_a), ratings)
+        assert np.array_equal(np.cumsum(SIM._unpack(packed.users_a)), rows.user_id)
+        assert np.array_equal(SIM._unpack(packed.movies_a), rows.movie_id)
+        if (ratings * 2 % 1 == 0).all():
+            assert sum(map(len, packed[["users_a", "movies_a", "ratings_a"]])) < 8 * len(rows)
+
+
+def test_pair_sums_add_up_over_slices_of_movies(monkeypatch):
+    rows = pd.DataFrame(
+        [(u, m, float(1 + (u * m) % 5), m % 2) for u in range(23) for m in range(12) if (u + m) % 3],
+        columns=["user_id", "movie_id", "rating", "own"],
+    )
+    for bj in (0, 1):
+        whole = SIM.block_pair_products(rows.assign(bi=0, bj=bj))
+        with monkeypatch.context() as patch:
+            patch.setattr(SIM, "SUMS_PER_SLICE", 12)
+            pd.testing.assert_frame_equal(SIM.block_pair_products(rows.assign(bi=0, bj=bj)), whole)
