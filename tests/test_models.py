@@ -116,3 +116,14 @@ def test_pair_sums_add_up_over_slices_of_movies(monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(SIM, "SUMS_PER_SLICE", 12)
             pd.testing.assert_frame_equal(SIM.block_pair_products(rows.assign(bi=0, bj=bj)), whole)
+
+
+def test_free_ranks_are_found_between_rated_ones(spark):
+    movies = spark.createDataFrame([(i, -float(i)) for i in range(1, 13)], "movie_id long, bias double")
+    seen = {1: [1, 2, 4, 4, 9], 2: [12], 3: [99], 4: list(range(1, 12))}
+    rated = spark.createDataFrame([(u, m) for u, own in seen.items() for m in own], "user_id long, movie_id long")
+    got = M.top_unrated_by_movie_bias(rated, movies, k=5)
+    expected = {(u, n, m) for u, own in seen.items() for n, m in enumerate([m for m in range(1, 13) if m not in own][:5], 1)}
+    assert sorted((r.user_id, r["rank"], r.movie_id) for r in got.collect()) == sorted(expected)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
