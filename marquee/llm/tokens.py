@@ -7,12 +7,18 @@ text are those of its words in a row.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+MARKS = string.punctuation.encode()
+
 
 class WordTokenizer:
     """A tokenizer from its JSON definition that remembers the ids of words."""
@@ -25,48 +31,73 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ids: dict[bytes, bytes] = {}
-        # Words of the letters a-z go to the model as they are, which saves the steps before it, if these leave
-        # them alone; so do those that end in a mark which becomes tokens of its own.
-        letters, before = "abcdefghijklmnopqrstuvwxyz", self.tokenizer.pre_tokenizer
-        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        parts = lambda text: [p for p, _ in before.pre_tokenize_str(normal(text))] if before else []
-        self.plain = parts(letters) == [letters]
-        self.ends = {
-            mark.encode(): np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes()
-            for mark in ".,;:!?"
-            if parts(letters + mark) == [letters, mark]
-        }
+        self.ids: dict[bytes, bytes] = {b"": b""}
+        # Words of Latin letters go straight to the model, which saves the steps before it, if these spell
+        # each letter for itself. ``spelling`` is what the model gets for a letter.
+        letters = filter(str.isalpha, map(chr, range(0x250)))
+        parts = {ord(c): self._parts(c) for c in letters}
+        self.spelling = {c: p[0] for c, p in parts.items() if len(p) == 1}
+        self.letters = "".join(map(chr, self.spelling))
+        self.plain = self._parts(self.letters) == [self.letters.translate(self.spelling)]
+        self.words = re.compile(f"^[{self.letters}]+$", re.MULTILINE)
+        #: The ids of marks at a word's end, or None where they aren't those of the marks alone.
+        self.ends: dict[bytes, bytes | None] = {b"": b""}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers; none for a null text."""
         if len(self.ids) > self.REMEMBERED:
-            self.ids.clear()
-        known, found, late = self.ids.__getitem__, [], {}
-        for i, text in enumerate(texts):
-            words = _words(text) if text else []
-            try:
-                found.append(b"".join(map(known, words)))
-            except KeyError:
-                found.append(b"")
-                late[i] = words
-        new = list(set().union(*late.values()) - self.ids.keys())
+            self.ids, self.ends = {b"": b""}, {b"": b""}
+        words = pc.ascii_split_whitespace(pa.array(map(_folded, texts), pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in distinct if w not in self.ids])
+        found = [self.ids[w] for w in distinct]
+        bounds = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(found), "<u4")).take(coded.indices)
+        places, values = ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values.to_numpy()
+        return [values[a:b] for a, b in zip(places, places[1:], strict=False)]
+
+    def _parts(self, text: str) -> list[str]:
+        """What the model gets for a text."""
+        normal, before = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [part for part, _ in before.pre_tokenize_str(text)] if before else [text]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words."""
         if self.plain:
-            stems = {w[:-1] if w[-1:] in self.ends else w for w in new}
-            for word in filter(bytes.isalpha, stems - self.ids.keys()):
-                tokens = self.tokenizer.model.tokenize(word.decode())
-                self.ids[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            self._learn_plain({w.rstrip(MARKS) for w in new} - self.ids.keys())
+            rest = []
             for word in new:
-                if word[-1:] in self.ends and word[:-1] in self.ids:
-                    self.ids[word] = self.ids[word[:-1]] + self.ends[word[-1:]]
-            new = [w for w in new if w not in self.ids]
+                if word not in self.ids:
+                    stem = word.rstrip(MARKS)
+                    end = self._end(word[len(stem) :]) if stem in self.ids else None
+                    if end is None:
+                        rest.append(word)
+                    else:
+                        self.ids[word] = self.ids[stem] + end
+            new = rest
         for low in range(0, len(new), self.TOGETHER):
-            self._learn(new[low : low + self.TOGETHER])
-        for i, words in late.items():
-            found[i] = b"".join(map(known, words))
-        return [np.frombuffer(f, "<u4") for f in found]
+            self._learn_together(new[low : low + self.TOGETHER])
+
+    def _learn_plain(self, words: set[bytes]) -> None:
+        """Remember the ids of those words that have only Latin letters."""
+        plain = "\n".join(self.words.findall(b"\n".join(words).decode()))
+        tokenize = self.tokenizer.model.tokenize
+        for word, spelled in zip(plain.encode().split(), plain.translate(self.spelling).split("\n"), strict=False):
+            tokens = tokenize(spelled)
+            self.ids[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+    def _end(self, marks: bytes) -> bytes | None:
+        """The ids of marks that follow letters, or None if they aren't those of the marks alone."""
+        if marks not in self.ends:
+            text = marks.decode()
+            apart = self._parts(self.letters + text) == self._parts(self.letters) + self._parts(text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.ends[marks] = np.array(ids, "<u4").tobytes() if apart else None
+        return self.ends[marks]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn_together(self, words: list[bytes]) -> None:
         """Encode the words in a row, and tell their ids apart by where each token begins."""
         names = [w.decode() for w in words]
         encoding = self.tokenizer.encode(" ".join(names), add_special_tokens=False)
@@ -83,7 +114,7 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _words(text: str) -> list[bytes]:
-    """The text's words with A-Z in lower case, unless control tokens, which heed it, may be among them."""
-    data = text.encode("utf-8", "replace")
-    return (data if b"<|" in data else data.lower()).split()
+def _folded(text: str | None) -> bytes:
+    """The text with A-Z in lower case, unless control tokens, which heed it, may be in it."""
+    data = (text or "").encode("utf-8", "replace")
+    return data if b"<|" in data else data.lower()

@@ -16,6 +16,7 @@ from marquee.llm.mixing import target_sizes, with_copies
 from marquee.llm.packing import Layout, pack
 from marquee.llm.repetition import measure, with_quality
 from marquee.llm.sharding import contiguous_shards
+from marquee.llm.tokens import WordTokenizer
 
 
 def line_key(line: str) -> str:
@@ -155,6 +156,19 @@ def test_packed_pieces_restore_every_document(spark, docs, texts, tokenizer_fold
         assert all(abs(held[s] - 512 * share[s]) < 20 for s in share)
 
 
+def test_words_have_the_ids_of_whole_texts(tokenizer_folder, monkeypatch):
+    # Made up for the test: control tokens, and letters and marks that could be spelled differently side by side.
+    texts = [None, "", " \n", "<|endoftext|> Hello WORLD<|startoftext|>x", "İstanbul ΣΑΣ ßÄÖ É e\u0301 ŉ ª don't it's' ab's.",
+             "a\x1cb c\u00a0d", "x'S 12ab ab12 ab!!?? ab'! <| ab<|", "日本語 текст' áb ab.\u0301", "straße,*** Ñandú... '' 's"]
+    with open(f"{tokenizer_folder}/word_bpe_49k.json", encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    want = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in words.encode(texts)] == want
+    # Latin words take no detour over the steps before the model, whatever marks they end in.
+    monkeypatch.setattr(words, "_learn_together", None)
+    assert words.encode(["Größe,*** naïve!! plain"])[0].size > 4
+
+
 def test_every_sequence_holds_the_mixture(docs, tokenizer_folder):
     with open(f"{tokenizer_folder}/word_bpe_49k.json", encoding="utf-8") as file:
         pieces = pack(docs, file.read(), sequence_tokens=64).collect()
