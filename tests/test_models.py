@@ -28,6 +28,20 @@ def test_biases_of_densely_rated_movies_are_near_the_exact_ones(spark):
     assert np.abs(got - want).max() < 1e-3
 
 
+def test_biases_fit_in_blocks_of_users_without_a_broadcast(spark, monkeypatch):
+    rows = [(u, m, float(1 + (u * m + u) % 5)) for u in range(40) for m in range(30) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    mu, *whole = M.fit_biases(ratings, tolerance=1e-9)
+    monkeypatch.setattr(M, "BLOCK_RATINGS", 12)
+    broadcast = []
+    monkeypatch.setattr(M.F, "broadcast", lambda df: broadcast.append(df) or df)
+    again, *parts = M.fit_biases(ratings, tolerance=1e-9)
+    assert mu == again and not broadcast
+    for one, other in zip(whole, parts):
+        one, other = dict(map(tuple, one.collect())), dict(map(tuple, other.collect()))
+        assert one.keys() == other.keys() and all(abs(one[i] - other[i]) < 1e-8 for i in one)
+
+
 def test_recommendations_follow_the_users_own_taste(spark):
     rated = spark.createDataFrame([(1, 10, 5.0), (1, 20, 1.0), (2, 10, 1.0), (2, 20, 5.0), (3, 30, 3.0)],
                                   "user_id long, movie_id long, rating double")
