@@ -107,6 +107,8 @@ def test_prediction_beats_movie_mean(spark, sf001):
     ).first()
     assert row.n == predicted.count() and row.bad == 0
     assert row.model <= 0.97 * row.baseline
+    # The current ratings are worked out once, not again for each part of the job.
+    assert not [f for f in predicted.inputFiles() if "raw_" in f]
 
 
 def test_recommendations_are_unrated_and_ranked(spark, sf0001):
